@@ -1,0 +1,45 @@
+"""Each job against an independent SQL statement of its result, run in DuckDB on the same tables."""
+
+import pytest
+
+from bookprep.plans import merge, profiling, reports
+from tests.compare import assert_same_rows, duckdb_rows
+
+CASES = [
+    (merge.cancellation_distribution, merge.CANCELLATION_DISTRIBUTION_SQL),
+    (merge.source_row_counts, merge.SOURCE_ROW_COUNTS_SQL),
+    (merge.dedup_audit, merge.DEDUP_AUDIT_SQL),
+    (merge.segment_catalogue, merge.SEGMENT_CATALOGUE_SQL),
+    (merge.id_lineage, merge.ID_LINEAGE_SQL),
+    (merge.validate_merged_constraints, merge.VALIDATE_MERGED_CONSTRAINTS_SQL),
+    (merge.null_counts_by_source, merge.NULL_COUNTS_BY_SOURCE_SQL),
+    (profiling.profile_sources, profiling.PROFILE_SOURCES_SQL),
+    (profiling.profile_shape, profiling.PROFILE_SHAPE_SQL),
+    (profiling.duplicate_summary, profiling.DUPLICATE_SUMMARY_SQL),
+    (profiling.duplicate_groups, profiling.DUPLICATE_GROUPS_SQL),
+    (profiling.correlation_matrix, profiling.CORRELATION_MATRIX_SQL),
+    (profiling.numeric_projection, profiling.NUMERIC_PROJECTION_SQL),
+    (profiling.candidate_keys, profiling.CANDIDATE_KEYS_SQL),
+    (profiling.compare_source_columns, profiling.COMPARE_SOURCE_COLUMNS_SQL),
+    (reports.cancellation_by_arrival_month, reports.CANCELLATION_BY_ARRIVAL_MONTH_SQL),
+    (reports.cancellation_by_lead_time, reports.CANCELLATION_BY_LEAD_TIME_SQL),
+    (reports.cancellation_by_country, reports.CANCELLATION_BY_COUNTRY_SQL),
+    (reports.price_by_hotel_month, reports.PRICE_BY_HOTEL_MONTH_SQL),
+    (reports.stay_length_distribution, reports.STAY_LENGTH_DISTRIBUTION_SQL),
+    (reports.country_share, reports.COUNTRY_SHARE_SQL),
+    (reports.top_countries_per_hotel, reports.TOP_COUNTRIES_PER_HOTEL_SQL),
+    (reports.weekly_arrivals, reports.WEEKLY_ARRIVALS_SQL),
+    (reports.room_revenue_by_month, reports.ROOM_REVENUE_BY_MONTH_SQL),
+    (reports.lead_time_quartiles, reports.LEAD_TIME_QUARTILES_SQL),
+    (reports.bookings_rollup, reports.BOOKINGS_ROLLUP_SQL),
+    (reports.arrival_calendar_coverage, reports.ARRIVAL_CALENDAR_COVERAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_dir, job, sql, scale):
+    folder = f"{data_dir}/{scale}"
+    rows = [tuple(r) for r in job(spark, folder).collect()]
+    _, expected = duckdb_rows(folder, sql)
+    assert_same_rows(rows, expected)
