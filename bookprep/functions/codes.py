@@ -49,7 +49,10 @@ def suggested_month(month: Column) -> Column:
     keys = [(n, name.lower()) for n, name in enumerate(MONTH_NAMES, start=1)]
     keys += [(n, name.lower()[:3]) for n, name in enumerate(MONTH_NAMES, start=1)]
     keys += [(9, "sept")]
-    return F.try_element_at(_month_map(keys), F.lower(strip_whitespace(month))).cast("int")
+    unique = {key: number for number, key in keys}
+    return F.try_element_at(
+        _month_map((number, key) for key, number in unique.items()), F.lower(strip_whitespace(month))
+    ).cast("int")
 
 
 def flag_to_label(flag: Column, zero_label: str = NOT_CANCELED, other_label: str = CANCELED) -> Column:

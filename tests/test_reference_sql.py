@@ -2,7 +2,7 @@
 
 import pytest
 
-from bookprep.plans import merge, profiling, reports
+from bookprep.plans import guests, merge, profiling, quality, reports
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -33,6 +33,16 @@ CASES = [
     (reports.lead_time_quartiles, reports.LEAD_TIME_QUARTILES_SQL),
     (reports.bookings_rollup, reports.BOOKINGS_ROLLUP_SQL),
     (reports.arrival_calendar_coverage, reports.ARRIVAL_CALENDAR_COVERAGE_SQL),
+    (quality.status_code_audit, quality.STATUS_CODE_AUDIT_SQL),
+    (quality.impossible_arrival_dates, quality.IMPOSSIBLE_ARRIVAL_DATES_SQL),
+    (quality.week_number_mismatch, quality.WEEK_NUMBER_MISMATCH_SQL),
+    (quality.unrecognised_month_names, quality.UNRECOGNISED_MONTH_NAMES_SQL),
+    (quality.near_duplicate_bookings, quality.NEAR_DUPLICATE_BOOKINGS_SQL),
+    (quality.email_country_conflicts, quality.EMAIL_COUNTRY_CONFLICTS_SQL),
+    (guests.email_domain_counts, guests.EMAIL_DOMAIN_COUNTS_SQL),
+    (guests.repeat_guest_emails, guests.REPEAT_GUEST_EMAILS_SQL),
+    (guests.guest_visit_gaps, guests.GUEST_VISIT_GAPS_SQL),
+    (guests.heavy_hitter_emails, guests.HEAVY_HITTER_EMAILS_SQL),
 ]
 
 
