@@ -2,7 +2,7 @@
 
 import pytest
 
-from bookprep.plans import guests, merge, profiling, quality, reports
+from bookprep.plans import feed, guests, merge, profiling, quality, reports
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -43,6 +43,8 @@ CASES = [
     (guests.repeat_guest_emails, guests.REPEAT_GUEST_EMAILS_SQL),
     (guests.guest_visit_gaps, guests.GUEST_VISIT_GAPS_SQL),
     (guests.heavy_hitter_emails, guests.HEAVY_HITTER_EMAILS_SQL),
+    (feed.late_deliveries, feed.LATE_DELIVERIES_SQL),
+    (feed.redelivered_file_changes, feed.REDELIVERED_FILE_CHANGES_SQL),
 ]
 
 
