@@ -13,6 +13,7 @@ from bookprep.operators import bookings as recipe
 from bookprep.operators import integrate
 from bookprep.session import ensure_checkpoint_dir, new_run_dir
 from bookprep.sources import csv, tables
+from bookprep.sources.partitions import path_exists, replace_rows
 from bookprep.operators.skew import salted_join
 from bookprep.sources import feed as fd
 
@@ -83,8 +84,7 @@ def late_deliveries(spark: SparkSession, folder: str, max_hours: float = 168.0)
         F.min("received_at").alias("first_received_at"),
         F.count_distinct("received_at").alias("deliveries"),
     )
-    date_text = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})-\d+\.csv$", 1)
-    out = per_file.withColumn("business_date", F.try_to_date(F.nullif(date_text, F.lit("")), "yyyy-MM-dd"))
+    out = per_file.withColumn("business_date", fd.business_date(F.col("file_name")))
     out = out.withColumn("hours_late", hours_since_utc_midnight(F.col("first_received_at"), F.col("business_date")))
     return out.where(F.col("hours_late") > max_hours).select(
         "file_name", "business_date", "first_received_at", "hours_late", "deliveries"
@@ -212,36 +212,8 @@ UPSERT_RESERVATION_FEED_COLUMNS = recipe.RESERVATION_SCHEMA.fieldNames()
 # Incremental loading of deliveries into current tables.
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _business_date(file_name):
-    text = F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})-\d+\.csv$", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
-
-
 def _replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced: DataFrame, keys: list[str]) -> None:
-    """Replace, in the table at ``path`` (partitioned by business_date), the rows whose ``keys``
-    appear in ``replaced`` with ``new_rows``. Only the touched date partitions are read and
-    rewritten; the new content is checkpointed before the overwrite so the write does not read
-    the files it replaces. Rerunning with the same inputs gives the same table."""
-    touched = [r[0] for r in replaced.select(_business_date(F.col("file_name")).alias("d")).distinct().collect()]
-    if _exists(spark, path):
-        old = spark.read.parquet(path).where(F.col("business_date").isin(touched))
-        kept = old.join(replaced.select(*keys).distinct(), on=keys, how="left_anti")
-        content = kept.unionByName(new_rows)
-    else:
-        content = new_rows
-    content = content.checkpoint()
-    (
-        content.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("business_date")
-        .parquet(path)
-    )
+    replace_rows(spark, path, new_rows, replaced, keys, "business_date", fd.business_date(F.col("file_name")))
 
 
 def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None = None) -> int:
@@ -258,7 +230,7 @@ def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None =
     log_path = f"{state_dir}/delivery_log"
     lines = fd.distinct_feed(feed)
     deliveries = lines.select("file_name", "received_at").distinct()
-    done = spark.read.parquet(log_path) if _exists(spark, log_path) else None
+    done = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
     pending = deliveries if done is None else deliveries.join(done, on=["file_name", "received_at"], how="left_anti")
     pending = pending.orderBy("received_at", "file_name")
     if max_deliveries:
@@ -279,10 +251,10 @@ def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None =
         classified = fd.classify(current, layout)
         typed = fd.typed_rows(classified, layout).join(
             classified.select(*fd.KEYS, F.col("text").alias("line")), on=fd.KEYS
-        ).withColumn("business_date", _business_date(F.col("file_name")))
+        ).withColumn("business_date", fd.business_date(F.col("file_name")))
         _replace_rows(spark, f"{state_dir}/current_{layout.source}", typed, newest, ["file_name"])
     batch_lines = salted_join(lines, batch, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
-    bad = fd.quarantine(batch_lines).withColumn("business_date", _business_date(F.col("file_name")))
+    bad = fd.quarantine(batch_lines).withColumn("business_date", fd.business_date(F.col("file_name")))
     _replace_rows(spark, f"{state_dir}/quarantine", bad, batch, ["file_name", "received_at"])
     processed = batch.count()
     batch.write.mode("append").parquet(log_path)
@@ -295,7 +267,7 @@ def current_feed_tables(spark: SparkSession, state_dir: str) -> DataFrame:
     frames = []
     for layout in fd.LAYOUTS:
         path = f"{state_dir}/current_{layout.source}"
-        if _exists(spark, path):
+        if path_exists(spark, path):
             frames.append(spark.read.parquet(path).select("file_name", "line_no", "received_at", "line"))
     if not frames:
         return spark.createDataFrame([], "file_name string, line_no bigint, received_at timestamp, line string")

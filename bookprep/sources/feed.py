@@ -57,6 +57,12 @@ def source_of(file_name: Column) -> Column:
     return expr
 
 
+def business_date(file_name: Column) -> Column:
+    """The YYYY-MM-DD business date in a delivered file's name, before its six-digit number."""
+    text = F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})-\d+\.csv$", 1)
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
+
+
 def strip_line(line: Column, line_no: Column) -> Column:
     """Line text with one trailing carriage return removed, and a leading byte-order mark
     removed from line 1 (the header)."""
@@ -117,7 +123,7 @@ def classify(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def typed_rows(classified: DataFrame, layout: Layout, lineage: bool = True) -> DataFrame:
     """Well-formed lines as rows of the layout's declared schema (no inference pass)."""
-    good = classified.where(F.col("reason").isNull())
+    good = classified.where((F.col("line_no") > 1) & F.col("reason").isNull())
     cols = [
         F.col("fields")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(layout.schema.fields)
     ]
