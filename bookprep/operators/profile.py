@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     DataType,
     MapType,
     NumericType,
@@ -190,8 +189,8 @@ def correlation_matrix(df: DataFrame, table_name: str, cols: Sequence[str] | Non
     entries = []
     for i, j in pairs:
         denom = F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}"))
-        r = F.when(denom > 0, F.col(f"sxy_{i}_{j}") / denom)
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+        ratio = F.col(f"sxy_{i}_{j}") / denom
+        r = F.when(denom > 0, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
         n = F.col(f"n_{i}_{j}").cast("long")
         for a, b in ((i, j), (j, i)):
             entries.append(
@@ -272,7 +271,3 @@ def null_counts(df: DataFrame, group_col: str, groups: Sequence[str], cols: Sequ
         for ci, c in enumerate(cols)
     ]
     return stats.select(F.inline(F.array(*entries)))
-
-
-def is_boolean(dt: DataType) -> bool:
-    return isinstance(dt, BooleanType)
