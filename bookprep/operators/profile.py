@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    ByteType,
     DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
     MapType,
     NumericType,
+    ShortType,
     StringType,
     StructField,
 )
@@ -58,11 +64,49 @@ def _orderable(dt: DataType) -> bool:
 
 
 def _as_text(value: Column, dt: DataType) -> Column:
-    if isinstance(dt, (ArrayType,)):
+    if isinstance(dt, ArrayType):
         return F.to_json(value)
     return value.cast("string")
 
 
+def _long_form(df: DataFrame) -> DataFrame:
+    """One row per (input row, column): ``ci`` (column index), ``isnull``, ``num`` (the value as
+    a number, if it reads as one), ``ord`` (numeric columns: the value as a double, for the
+    extremes) and ``key`` (an equality key: NaN as one value, -0.0 as 0.0, NULL for NULL and
+    for map columns; for text it is the text itself, so its extremes are the column's)."""
+    entries = []
+    for i, field in enumerate(df.schema.fields):
+        col = quoted(field.name)
+        dt = field.dataType
+        number = _as_number(field)
+        numeric = isinstance(dt, NumericType)
+        if isinstance(dt, (FloatType, DoubleType)):
+            key = F.when(col == 0, F.lit("0.0")).otherwise(col.cast("double").cast("string"))
+        elif isinstance(dt, MapType):
+            key = F.lit(None).cast("string")
+        else:
+            key = _as_text(col, dt)
+        orderable = _orderable(dt)
+        entries.append(
+            F.struct(
+                F.lit(i).alias("ci"),
+                col.isNull().alias("isnull"),
+                (number if number is not None else F.lit(None)).cast("double").alias("num"),
+                (col.cast("double") if numeric else F.lit(None)).cast("double").alias("ord"),
+                (key if orderable else F.lit(None).cast("string")).alias("key"),
+            )
+        )
+    return df.select(F.inline(F.array(*entries)))
+
+
+def _render_extreme(value: Column, dt: DataType) -> Column:
+    if isinstance(dt, (IntegerType, LongType, ShortType, ByteType)):
+        return value.cast("long").cast("string")
+    if isinstance(dt, FloatType):
+        return value.cast("float").cast("string")
+    return value.cast("string")
+
+
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: position, type, nullability, non-NULL, NULL and exact distinct counts,
     mean and sample standard deviation of the values that read as numbers, and the smallest
@@ -70,47 +114,59 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
 
     NaN and empty text are values, not missing. All NaN count as one distinct value. Boolean,
     date and timestamp columns get no mean; map columns get no distinct count or extremes.
+
+    The table is reshaped to one row per (row, column) and aggregated by column index, so each
+    aggregate stays narrow (and compiled) however wide the table is; the distinct counts are a
+    second, two-level aggregate whose first level runs partially on the map side.
     """
     fields = df.schema.fields
-    rows = fresh_name(df, "__rows")
-    aggs = [F.count(F.lit(1)).alias(rows)]
-    for i, field in enumerate(fields):
-        col = quoted(field.name)
-        aggs.append(F.count(col).alias(f"nn{i}"))
-        number = _as_number(field)
-        if number is not None:
-            aggs += [F.avg(number).alias(f"mean{i}"), F.stddev_samp(number).alias(f"sd{i}")]
-        if _orderable(field.dataType):
-            aggs += [
-                _as_text(F.min(col), field.dataType).alias(f"lo{i}"),
-                _as_text(F.max(col), field.dataType).alias(f"hi{i}"),
-            ]
-        if not isinstance(field.dataType, MapType):
-            aggs.append(F.count_distinct(col).alias(f"nd{i}"))
-    stats = df.agg(*aggs)
-    names = set(stats.columns)
-
-    def pick(name: str, cast: str) -> Column:
-        return F.col(name).cast(cast) if name in names else F.lit(None).cast(cast)
-
-    entries = [
+    long = _long_form(df)
+    stats = long.groupBy("ci").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("isnull")).alias("non_null"),
+        F.avg("num").alias("mean"),
+        F.stddev_samp("num").alias("stddev"),
+        F.min("ord").alias("lo_num"),
+        F.max("ord").alias("hi_num"),
+    )
+    distinct = (
+        long.where(F.col("key").isNotNull())
+        .select("ci", "key")
+        .distinct()
+        .groupBy("ci")
+        .agg(F.count(F.lit(1)).alias("nd"), F.min("key").alias("lo_txt"), F.max("key").alias("hi_txt"))
+    )
+    meta = [
         F.struct(
-            F.lit(table_name).alias("table_name"),
+            F.lit(i).alias("ci"),
             F.lit(i + 1).alias("position"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(field.nullable).alias("nullable"),
-            F.col(f"nn{i}").cast("long").alias("non_null_count"),
-            (F.col(rows) - F.col(f"nn{i}")).cast("long").alias("null_count"),
-            pick(f"nd{i}", "long").alias("distinct_count"),
-            pick(f"mean{i}", "double").alias("mean"),
-            pick(f"sd{i}", "double").alias("stddev"),
-            pick(f"lo{i}", "string").alias("min_value"),
-            pick(f"hi{i}", "string").alias("max_value"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.nullable).alias("nullable"),
+            F.lit(isinstance(f.dataType, MapType)).alias("unordered"),
+            F.lit(isinstance(f.dataType, NumericType)).alias("numeric"),
         )
-        for i, field in enumerate(fields)
+        for i, f in enumerate(fields)
     ]
-    return stats.select(F.inline(F.array(*entries)))
+    spark = df.sparkSession
+    columns = spark.range(1).select(F.inline(F.array(*meta)))
+    joined = F.broadcast(columns).join(stats, on="ci", how="left").join(F.broadcast(distinct), on="ci", how="left")
+    lo = F.coalesce(*[F.when(F.col("ci") == i, _render_extreme(F.col("lo_num"), f.dataType)) for i, f in enumerate(fields)]) if fields else F.lit(None)
+    hi = F.coalesce(*[F.when(F.col("ci") == i, _render_extreme(F.col("hi_num"), f.dataType)) for i, f in enumerate(fields)]) if fields else F.lit(None)
+    return joined.select(
+        F.lit(table_name).alias("table_name"),
+        "position",
+        "column_name",
+        "data_type",
+        "nullable",
+        F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null_count"),
+        (F.coalesce("rows", F.lit(0)) - F.coalesce("non_null", F.lit(0))).cast("long").alias("null_count"),
+        F.when(~F.col("unordered"), F.coalesce("nd", F.lit(0))).cast("long").alias("distinct_count"),
+        F.col("mean").cast("double"),
+        F.col("stddev").cast("double"),
+        F.when(F.col("numeric"), lo).otherwise(F.col("lo_txt")).alias("min_value"),
+        F.when(F.col("numeric"), hi).otherwise(F.col("hi_txt")).alias("max_value"),
+    )
 
 
 def profile_shape(df: DataFrame, table_name: str) -> DataFrame:
@@ -175,34 +231,35 @@ def correlation_matrix(df: DataFrame, table_name: str, cols: Sequence[str] | Non
     if len(cols) < 2:
         return df.sparkSession.createDataFrame([], schema)
     values = df.select(*[finite_or_null(quoted(c)).alias(f"v{i}") for i, c in enumerate(cols)])
-    aggs = []
     pairs = list(combinations(range(len(cols)), 2))
-    for i, j in pairs:
-        y, x = F.col(f"v{i}"), F.col(f"v{j}")
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-        ]
-    sums = values.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        denom = F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}"))
-        ratio = F.col(f"sxy_{i}_{j}") / denom
-        r = F.when(denom > 0, F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
-        n = F.col(f"n_{i}_{j}").cast("long")
-        for a, b in ((i, j), (j, i)):
-            entries.append(
-                F.struct(
-                    F.lit(table_name).alias("table_name"),
-                    F.lit(cols[a]).alias("column_a"),
-                    F.lit(cols[b]).alias("column_b"),
-                    n.alias("pair_count"),
-                    r.alias("r"),
-                )
+    long = values.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(p).alias("pair"), F.col(f"v{i}").alias("y"), F.col(f"v{j}").alias("x"))
+                    for p, (i, j) in enumerate(pairs)
+                ]
             )
-    return sums.select(F.inline(F.array(*entries)))
+        )
+    )
+    sums = long.groupBy("pair").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+    )
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(denom > 0, F.least(F.greatest(F.col("sxy") / denom, F.lit(-1.0)), F.lit(1.0)))
+    first = F.element_at(F.array(*[F.lit(cols[i]) for i, _ in pairs]), F.col("pair") + 1)
+    second = F.element_at(F.array(*[F.lit(cols[j]) for _, j in pairs]), F.col("pair") + 1)
+    both = F.array(
+        F.struct(first.alias("column_a"), second.alias("column_b")),
+        F.struct(second.alias("column_a"), first.alias("column_b")),
+    )
+    return sums.select(
+        F.lit(table_name).alias("table_name"), F.explode(both).alias("names"),
+        F.col("n").cast("long").alias("pair_count"), r.alias("r"),
+    ).select("table_name", "names.column_a", "names.column_b", "pair_count", "r")
 
 
 def candidate_keys(df: DataFrame, table_name: str) -> DataFrame:
@@ -228,7 +285,7 @@ def candidate_keys(df: DataFrame, table_name: str) -> DataFrame:
     return stats.select(F.inline(F.array(*entries)))
 
 
-def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ distinct-value estimates per column (relative standard deviation ``rsd``),
     with the exact row count; one pass, fixed memory per column, for tables too large for
     exact distinct counting."""

@@ -20,9 +20,6 @@ from bookprep.operators.skew import salted_join
 HOTEL_PREFIX = "hotel-booking-"
 RESERVATION_PREFIX = "customer-reservations-"
 BYTE_ORDER_MARK = "\ufeff"
-# A comma that is followed by an even number of double quotes up to the end of the line,
-# i.e. a comma outside quoted fields.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 KEYS = ["file_name", "received_at", "line_no"]
 
 
@@ -72,61 +69,83 @@ def strip_line(line: Column, line_no: Column) -> Column:
     ).otherwise(no_cr)
 
 
-def distinct_feed(feed: DataFrame) -> DataFrame:
-    """Feed rows with exact repeats removed (rows equal in file name, line number and receipt
-    time are copies), tagged with their source and cleaned text in ``text``.
-
-    The deduplication is a partial aggregate, so a file loaded twice is collapsed before the
-    shuffle; its key includes the line number, so one large file spreads over many tasks."""
-    rows = feed.dropDuplicates(KEYS)
-    return rows.withColumns(
-        {"source": source_of(F.col("file_name")), "text": strip_line(F.col("line"), F.col("line_no"))}
-    )
+FIELD_SLOTS = max(layout.width for layout in LAYOUTS)
+_SLOT_SCHEMA = ", ".join(f"c{i} string" for i in range(FIELD_SLOTS))
 
 
 def split_fields(text: Column) -> Column:
-    """Fields split at commas outside double quotes, enclosing quotes removed, empty as NULL."""
-    raw = F.split(text, FIELD_SEPARATOR, -1)
-    return F.transform(
-        raw, lambda f: F.nullif(F.regexp_replace(f, r'^"(.*)"$', "$1"), F.lit(""))
-    )
+    """The line's fields as a struct ``c0``, ``c1``, ... parsed by Spark's CSV reader: commas
+    inside double quotes do not split, enclosing quotes are removed, text is not trimmed.
+    Slots beyond the line's last field are NULL."""
+    return F.from_csv(text, F.lit(_SLOT_SCHEMA), {"mode": "PERMISSIVE", "quote": '"'})
+
+
+def field_count(text: Column) -> Column:
+    """Number of fields: commas outside double-quoted sections, plus one."""
+    unquoted = F.regexp_replace(text, '"[^"]*"', "")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + F.lit(1)
+
+
+def field(fields: Column, i: int) -> Column:
+    """Field ``i`` (0-based) as text, NULL when empty."""
+    return F.nullif(fields.getField(f"c{i}"), F.lit(""))
 
 
 def _numeric_ok(layout: Layout, fields: Column) -> Column:
-    checks = []
-    for i, field in enumerate(layout.schema.fields):
-        value = fields[i]
-        t = field.dataType.simpleString()
+    ok = F.lit(True)
+    for i, f in enumerate(layout.schema.fields):
+        value = field(fields, i)
+        t = f.dataType.simpleString()
         if t == "int":
-            checks.append(value.isNull() | is_int32_text(value))
+            ok = ok & (value.isNull() | is_int32_text(value))
         elif t == "double":
-            checks.append(value.isNull() | is_decimal_text(value))
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
+            ok = ok & (value.isNull() | is_decimal_text(value))
     return ok
 
 
-def classify(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Data lines (line_no > 1) of one layout with ``fields`` and ``reason``: NULL for a
-    well-formed line, else the first of 'empty', 'header', 'field_count', 'bad_value'."""
-    data = lines.where((F.col("source") == layout.source) & (F.col("line_no") > 1))
-    data = data.withColumn("fields", split_fields(F.col("text")))
-    reason = (
-        F.when(F.col("text") == "", F.lit("empty"))
-        .when(F.col("text") == F.lit(layout.header), F.lit("header"))
-        .when(F.size("fields") != layout.width, F.lit("field_count"))
-        .when(~_numeric_ok(layout, F.col("fields")), F.lit("bad_value"))
+def _reason(layout: Layout, text: Column, count: Column, fields: Column) -> Column:
+    return (
+        F.when(text == "", F.lit("empty"))
+        .when(text == F.lit(layout.header), F.lit("header"))
+        .when(count != layout.width, F.lit("field_count"))
+        .when(~_numeric_ok(layout, fields), F.lit("bad_value"))
     )
-    return data.withColumn("reason", reason)
+
+
+def distinct_feed(feed: DataFrame) -> DataFrame:
+    """Feed rows with exact repeats removed (rows equal in file name, line number and receipt
+    time are copies), with ``source``, cleaned ``text``, parsed ``fields`` and ``reason``:
+    NULL for headers and well-formed data lines, else the first of 'empty', 'header',
+    'field_count', 'bad_value'.
+
+    Lines are parsed before the deduplicating aggregate, which then passes the parsed values
+    on: the parse runs once per line, however often later steps refer to the fields. The
+    aggregate is partial on the map side, so a file loaded twice collapses before the shuffle,
+    and its key includes the line number, so one large file spreads over many tasks."""
+    source = source_of(F.col("file_name"))
+    text = strip_line(F.col("line"), F.col("line_no"))
+    parsed = feed.select(
+        *KEYS, "line", source.alias("source"), text.alias("text")
+    ).withColumns({"fields": split_fields(F.col("text")), "__count": field_count(F.col("text"))})
+    reason = F.lit(None).cast("string")
+    for layout in LAYOUTS:
+        reason = F.when(
+            (F.col("source") == layout.source) & (F.col("line_no") > 1),
+            _reason(layout, F.col("text"), F.col("__count"), F.col("fields")),
+        ).otherwise(reason)
+    classified = parsed.withColumn("reason", reason).drop("__count")
+    return classified.dropDuplicates(KEYS)
+
+
+def classify(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Data lines (line_no > 1) of one layout, with their ``fields`` and ``reason``."""
+    return lines.where((F.col("source") == layout.source) & (F.col("line_no") > 1))
 
 
 def typed_rows(classified: DataFrame, layout: Layout, lineage: bool = True) -> DataFrame:
     """Well-formed lines as rows of the layout's declared schema (no inference pass)."""
     good = classified.where((F.col("line_no") > 1) & F.col("reason").isNull())
-    cols = [
-        F.col("fields")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(layout.schema.fields)
-    ]
+    cols = [field(F.col("fields"), i).cast(f.dataType).alias(f.name) for i, f in enumerate(layout.schema.fields)]
     lineage_cols = [F.col(k) for k in KEYS] if lineage else []
     return good.select(*lineage_cols, *cols)
 
@@ -173,7 +192,7 @@ def inferred_types(lines: DataFrame, layout: Layout) -> DataFrame:
     good = classify(lines, layout).where(F.col("reason").isNull())
     aggs = []
     for i in range(layout.width):
-        v = F.col("fields")[i]
+        v = field(F.col("fields"), i)
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.count_if(v.isNotNull() & ~is_int32_text(v)).alias(f"ni{i}"),

@@ -43,15 +43,6 @@ def read_feed_stream(
     return reader.parquet(pattern)
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    """All lines of known sources with ``reason`` (NULL for headers and well-formed data)."""
-    data = [fd.classify(lines, layout) for layout in fd.LAYOUTS]
-    headers = lines.where((F.col("line_no") == 1) & F.col("source").isNotNull()).withColumns(
-        {"fields": F.lit(None).cast("array<string>"), "reason": F.lit(None).cast("string")}
-    )
-    return data[0].unionByName(data[1]).unionByName(headers)
-
-
 def _typed_with_line(rows: DataFrame, layout: fd.Layout) -> DataFrame:
     typed = fd.typed_rows(rows.where(F.col("source") == layout.source), layout)
     return typed.join(rows.select(*fd.KEYS, F.col("text").alias("line")), on=fd.KEYS)
@@ -88,7 +79,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
             F.col("receipt_date").isin(dates) & (F.col("batch_id") < batch_id)
         )
         lines = lines.join(earlier.select(*fd.KEYS), on=fd.KEYS, how="left_anti")
-    new = _classified(lines).withColumn("batch_id", F.lit(batch_id)).checkpoint()
+    new = lines.withColumn("batch_id", F.lit(batch_id)).checkpoint()
     seen_cols = [*fd.KEYS, "source", "text", "fields", "reason", "receipt_date", "batch_id"]
     write_partitions(new.select(*seen_cols), seen_path, ["receipt_date", "batch_id"])
 
