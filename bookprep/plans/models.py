@@ -43,7 +43,7 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def cancellation_pipeline(seed: int = 7) -> Pipeline:
+def cancellation_pipeline(seed: int = 7, max_iter: int = 20, max_depth: int = 5) -> Pipeline:
     """Index the categories (unseen values get their own index), assemble, and fit gradient
     boosted trees."""
     indexers = [
@@ -52,7 +52,9 @@ def cancellation_pipeline(seed: int = 7) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[*NUMERIC_FEATURES, *[f"{c}_idx" for c in CATEGORICAL_FEATURES]], outputCol="features"
     )
-    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", maxIter=40, maxDepth=5, maxBins=256, seed=seed)
+    gbt = GBTClassifier(
+        labelCol=LABEL, featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=256, seed=seed
+    )
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
