@@ -121,7 +121,9 @@ def distinct_feed(feed: DataFrame) -> DataFrame:
     Lines are parsed before the deduplicating aggregate, which then passes the parsed values
     on: the parse runs once per line, however often later steps refer to the fields. The
     aggregate is partial on the map side, so a file loaded twice collapses before the shuffle,
-    and its key includes the line number, so one large file spreads over many tasks."""
+    and its key includes the line number, so one large file spreads over many tasks. (A
+    ``distinct`` over all columns would let Catalyst push later filters on ``reason`` below the
+    aggregate and parse every line again for each field reference.)"""
     source = source_of(F.col("file_name"))
     text = strip_line(F.col("line"), F.col("line_no"))
     parsed = feed.select(
