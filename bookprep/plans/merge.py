@@ -122,6 +122,14 @@ def segment_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return per.withColumn("in_other_source", sources > 1)
 
 
+CLEAN_RESERVATIONS_SQL = f"""
+WITH {MERGED_CTE}
+SELECT booking_id, stays_in_weekend_nights, stays_in_week_nights, lead_time, arrival_year, arrival_month,
+       arrival_date_day_of_month, market_segment_type, avg_price_per_room, booking_status,
+       arrival_date_week_number, hotel, country, email
+FROM clean_res
+"""
+
 CANCELLATION_DISTRIBUTION_SQL = f"""
 WITH {MERGED_CTE}
 SELECT is_canceled, count(*) AS row_count FROM merged GROUP BY is_canceled

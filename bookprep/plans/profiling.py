@@ -182,10 +182,11 @@ def _compare_sql() -> str:
 COMPARE_SOURCE_COLUMNS_SQL = _compare_sql()
 
 
-def _profile_sql(sources) -> str:
+def _profile_sql(sources, column_sources=None, not_null=()) -> str:
     parts = []
     for table, sch, from_sql in sources:
         for pos, f in enumerate(sch.fields, start=1):
+            source_sql = (column_sources or {}).get(f.name, from_sql)
             c = f'"{f.name}"'
             t = f.dataType.simpleString()
             if t in ("int", "bigint", "double", "float"):
@@ -197,12 +198,32 @@ def _profile_sql(sources) -> str:
             lo, hi = f"min({c})::VARCHAR", f"max({c})::VARCHAR"
             parts.append(
                 f"SELECT '{table}' AS table_name, {pos} AS position, '{f.name}' AS column_name, "
-                f"'{t}' AS data_type, true AS nullable, count({c}) AS non_null_count, "
+                f"'{t}' AS data_type, {'false' if f.name in not_null else 'true'} AS nullable, "
+                f"count({c}) AS non_null_count, "
                 f"count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count, "
                 f"avg({num}) AS mean, stddev_samp({num}) AS stddev, {lo} AS min_value, {hi} AS max_value "
-                f"FROM {from_sql}"
+                f"FROM {source_sql}"
             )
     return "\nUNION ALL\n".join(parts)
 
 
 PROFILE_SOURCES_SQL = _profile_sql([(t, s, t) for t, s in _source_schemas()])
+
+
+def _profile_merged_sql() -> str:
+    from bookprep.operators.bookings import MERGED_COLUMNS
+    from bookprep.operators.schema import flat_schema
+    from bookprep.plans.merge import _IDS_CTE
+
+    types = {
+        "id": "string", "hotel": "string", "market_segment_type": "string", "country": "string",
+        "email": "string", "avg_price_per_room": "double", "is_canceled": "boolean",
+    }
+    merged_schema = flat_schema(", ".join(f"{c} {types.get(c, 'int')}" for c in MERGED_COLUMNS))
+    body = _profile_sql(
+        [("merged", merged_schema, "merged")], column_sources={"id": "all_ids"}, not_null=("is_canceled",)
+    )
+    return f"WITH {_IDS_CTE}\n{body}"
+
+
+PROFILE_MERGED_SQL = _profile_merged_sql()

@@ -308,6 +308,24 @@ def price_outliers(spark: SparkSession, folder: str, min_rows: int = 20, fence:
     return joined.where(outside)
 
 
+PRICE_OUTLIERS_SQL = f"""
+WITH {CLEAN_HOTEL_CTE}, p AS (
+  SELECT hotel, market_segment_type, avg_price_per_room AS price FROM clean_hotel
+  WHERE avg_price_per_room IS NOT NULL AND NOT isnan(avg_price_per_room)),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY hotel, market_segment_type ORDER BY price) AS rn,
+         count(*) OVER (PARTITION BY hotel, market_segment_type) AS n FROM p),
+q AS (
+  SELECT hotel, market_segment_type, min(price) FILTER (WHERE rn = ceil(0.25 * n)) AS q1,
+         min(price) FILTER (WHERE rn = ceil(0.75 * n)) AS q3
+  FROM r GROUP BY ALL HAVING max(n) >= 20)
+SELECT p.hotel, p.market_segment_type, p.price AS avg_price_per_room, count(*) AS rows, q.q1, q.q3
+FROM p JOIN q ON p.hotel IS NOT DISTINCT FROM q.hotel AND p.market_segment_type IS NOT DISTINCT FROM q.market_segment_type
+WHERE p.price < q.q1 - 3 * (q.q3 - q.q1) OR p.price > q.q3 + 3 * (q.q3 - q.q1)
+GROUP BY ALL
+"""
+
+
 def lead_time_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank quartiles and maximum of lead time per source and outcome."""
     merged = merged_with_source(spark, folder)
@@ -318,11 +336,16 @@ def lead_time_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LEAD_TIME_QUARTILES_SQL = f"""
-WITH {MERGED_CTE}
-SELECT source, is_canceled, count(lead_time) AS bookings,
-       quantile_disc(lead_time, 0.25) AS p25, quantile_disc(lead_time, 0.5) AS p50,
-       quantile_disc(lead_time, 0.75) AS p75, max(lead_time) AS max
-FROM merged WHERE lead_time IS NOT NULL GROUP BY ALL
+WITH {MERGED_CTE}, r AS (
+  SELECT source, is_canceled, lead_time,
+         row_number() OVER (PARTITION BY source, is_canceled ORDER BY lead_time) AS rn,
+         count(*) OVER (PARTITION BY source, is_canceled) AS n
+  FROM merged WHERE lead_time IS NOT NULL)
+SELECT source, is_canceled, max(n) AS bookings,
+       min(lead_time) FILTER (WHERE rn = ceil(0.25 * n)) AS p25,
+       min(lead_time) FILTER (WHERE rn = ceil(0.5 * n)) AS p50,
+       min(lead_time) FILTER (WHERE rn = ceil(0.75 * n)) AS p75, max(lead_time) AS max
+FROM r GROUP BY ALL
 """
 
 

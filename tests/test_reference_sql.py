@@ -6,6 +6,9 @@ from bookprep.plans import feed, guests, merge, profiling, quality, reports
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
+    (merge.clean_reservations, merge.CLEAN_RESERVATIONS_SQL),
+    (reports.price_outliers, reports.PRICE_OUTLIERS_SQL),
+    (profiling.profile_merged, profiling.PROFILE_MERGED_SQL),
     (merge.cancellation_distribution, merge.CANCELLATION_DISTRIBUTION_SQL),
     (merge.source_row_counts, merge.SOURCE_ROW_COUNTS_SQL),
     (merge.dedup_audit, merge.DEDUP_AUDIT_SQL),
