@@ -195,3 +195,15 @@ WITH {MERGED_CTE}, m AS (SELECT * REPLACE (CASE WHEN source = 'hotel' THEN 'x' E
     f"FROM (VALUES ('reservations'), ('hotel')) s(source)\n"
     for c in recipe.MERGED_COLUMNS
 )
+
+
+DEDUP_RESERVATIONS_BY_ID_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY Booking_ID
+    ORDER BY stays_in_weekend_nights NULLS FIRST, stays_in_week_nights NULLS FIRST, lead_time NULLS FIRST,
+             arrival_year NULLS FIRST, arrival_month NULLS FIRST, arrival_date NULLS FIRST,
+             market_segment_type NULLS FIRST, avg_price_per_room NULLS FIRST, booking_status NULLS FIRST) AS rn
+  FROM guest_reservations)
+WHERE rn = 1
+"""

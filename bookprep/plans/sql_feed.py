@@ -164,3 +164,33 @@ SELECT * FROM (SELECT DISTINCT * FROM guest_reservations) t
 WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.Booking_ID = t.Booking_ID)
 UNION ALL SELECT * FROM chosen
 """
+
+
+_TYPE_NAMES = "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END"
+
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH {FEED_CTE},
+expected AS (
+  SELECT CASE table_name WHEN 'hotel_bookings' THEN 'hotel' ELSE 'reservations' END AS source, column_name,
+         CAST(ordinal_position AS INTEGER) AS expected_position, {_TYPE_NAMES} AS table_type
+  FROM information_schema.columns WHERE table_name IN ('hotel_bookings', 'guest_reservations')),
+headers AS (
+  SELECT source, file_name, received_at, unnest(string_split(text, ',')) AS column_name,
+         generate_subscripts(string_split(text, ','), 1) AS position
+  FROM feed_lines WHERE line_no = 1 AND source IS NOT NULL),
+per_delivery AS (
+  SELECT h.source, h.column_name, h.file_name, h.received_at,
+         max(CASE WHEN h.position = e.expected_position THEN 1 ELSE 0 END) AS same
+  FROM headers h LEFT JOIN expected e ON h.source = e.source AND h.column_name = e.column_name
+  GROUP BY ALL),
+delivered AS (
+  SELECT source, column_name, count(*) AS deliveries_with_column, sum(same)::BIGINT AS deliveries_same_position
+  FROM per_delivery GROUP BY ALL),
+inferred AS ({_infer(HOTEL_LAYOUT)} UNION ALL {_infer(RESERVATION_LAYOUT)})
+SELECT coalesce(e.source, d.source) AS source, coalesce(e.column_name, d.column_name) AS column_name,
+       e.expected_position, e.table_type, coalesce(d.deliveries_with_column, 0) AS deliveries_with_column,
+       coalesce(d.deliveries_same_position, 0) AS deliveries_same_position,
+       CASE WHEN d.source IS NOT NULL THEN i.inferred_type END AS inferred_type
+FROM expected e FULL OUTER JOIN delivered d ON e.source = d.source AND e.column_name = d.column_name
+LEFT JOIN inferred i ON i.source = coalesce(e.source, d.source) AND i.column_name = coalesce(e.column_name, d.column_name)
+"""
