@@ -5,7 +5,7 @@ import os
 import pytest
 
 from bookprep.plans import feed
-from tests import feed_reference as ref
+from tests import feed_rules as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -24,13 +24,13 @@ def _key(r):
 @pytest.mark.parametrize(
     "job,layout", [(feed.parse_hotel_feed, ref.HOTEL), (feed.parse_reservation_feed, ref.RESERVATIONS)]
 )
-def test_parse_matches_reference(spark, folder, job, layout):
+def test_parse_matches_rules(spark, folder, job, layout):
     good, _ = ref.parse(_path(folder), layout)
     got = {_key(r): tuple(r)[3:] for r in job(spark, folder).collect()}
     assert got == good
 
 
-def test_quarantine_matches_reference(spark, folder):
+def test_quarantine_matches_rules(spark, folder):
     expected = {}
     for layout in (ref.HOTEL, ref.RESERVATIONS):
         expected.update(ref.parse(_path(folder), layout)[1])

@@ -53,7 +53,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, job, sql, scale):
+def test_job_matches_sql_statement(spark, data_dir, job, sql, scale):
     folder = f"{data_dir}/{scale}"
     rows = [tuple(r) for r in job(spark, folder).collect()]
     _, expected = duckdb_rows(folder, sql)
