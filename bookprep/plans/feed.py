@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookprep.functions.dates import hours_since_utc_midnight
+from bookprep.functions.dates import hours_since_utc_midnight, utc_date
 from bookprep.operators import bookings as recipe
 from bookprep.operators import integrate
 from bookprep.session import ensure_checkpoint_dir, new_run_dir
@@ -284,3 +284,40 @@ def feed_incremental_load(spark: SparkSession, folder: str, runs: int = 3) -> Da
     while load_feed_run(feed, state_dir, per_run):
         pass
     return current_feed_tables(spark, state_dir)
+
+
+def feed_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late files arrive: per source and whole days from the business date in the file name
+    to the file's first receipt (UTC), the number of files and of deliveries, and how many of
+    those files were delivered more than once."""
+    feed = tables.booking_feed(spark, folder).select("file_name", "received_at")
+    per_file = feed.groupBy("file_name").agg(
+        F.min("received_at").alias("__first"), F.count_distinct("received_at").alias("__deliveries")
+    )
+    per_file = per_file.select(
+        fd.source_of(F.col("file_name")).alias("source"),
+        F.datediff(utc_date(F.col("__first")), fd.business_date(F.col("file_name"))).alias("lag_days"),
+        "__deliveries",
+    )
+    return per_file.groupBy("source", "lag_days").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("__deliveries").cast("long").alias("deliveries"),
+        F.count_if(F.col("__deliveries") > 1).alias("redelivered_files"),
+    )
+
+
+FEED_DELIVERY_LAG_SQL = """
+WITH f AS (
+  SELECT file_name, min(received_at) AS first_at, count(DISTINCT received_at) AS deliveries
+  FROM booking_feed GROUP BY file_name),
+g AS (
+  SELECT CASE WHEN starts_with(file_name, 'hotel-booking-') THEN 'hotel'
+              WHEN starts_with(file_name, 'customer-reservations-') THEN 'reservations' END AS source,
+         CAST(date_diff('day', TRY_CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})-\\d+\\.csv$', 1) AS DATE),
+                        CAST(timezone('UTC', first_at) AS DATE)) AS INTEGER) AS lag_days,
+         deliveries
+  FROM f)
+SELECT source, lag_days, count(*) AS files, sum(deliveries)::BIGINT AS deliveries,
+       count(*) FILTER (WHERE deliveries > 1) AS redelivered_files
+FROM g GROUP BY ALL
+"""

@@ -413,3 +413,32 @@ SELECT source, min(dt) AS first_arrival, max(dt) AS last_arrival,
        count(*) FILTER (WHERE dt IS NULL) AS rows_without_date
 FROM d GROUP BY source
 """
+
+
+def cancellation_by_hotel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and hotel (as written; reservation rows carry no hotel): bookings, cancellations
+    and rate, with mean lead time, mean finite room price and mean nights of stay."""
+    merged = merged_with_source(spark, folder)
+    nights = F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")
+    out = merged.groupBy(SOURCE, "hotel").agg(
+        *_cancel_stats(),
+        F.avg("lead_time").alias("avg_lead_time"),
+        F.avg(finite_or_null(F.col("avg_price_per_room"))).alias("avg_price"),
+        F.avg(nights).alias("avg_nights"),
+    )
+    return out.select(
+        SOURCE, "hotel", "bookings", "cancelled",
+        safe_ratio(F.col("cancelled"), F.col("bookings")).alias("cancel_rate"),
+        "avg_lead_time", "avg_price", "avg_nights",
+    )
+
+
+CANCELLATION_BY_HOTEL_SQL = f"""
+WITH {MERGED_CTE}
+SELECT source, hotel, count(*) AS bookings, count(*) FILTER (WHERE is_canceled) AS cancelled,
+       (count(*) FILTER (WHERE is_canceled))::DOUBLE / count(*) AS cancel_rate,
+       avg(lead_time) AS avg_lead_time,
+       avg(CASE WHEN isfinite(avg_price_per_room) THEN avg_price_per_room END) AS avg_price,
+       avg(stays_in_weekend_nights + stays_in_week_nights) AS avg_nights
+FROM merged GROUP BY ALL
+"""

@@ -48,6 +48,8 @@ CASES = [
     (guests.heavy_hitter_emails, guests.HEAVY_HITTER_EMAILS_SQL),
     (feed.late_deliveries, feed.LATE_DELIVERIES_SQL),
     (feed.redelivered_file_changes, feed.REDELIVERED_FILE_CHANGES_SQL),
+    (feed.feed_delivery_lag, feed.FEED_DELIVERY_LAG_SQL),
+    (reports.cancellation_by_hotel, reports.CANCELLATION_BY_HOTEL_SQL),
 ]
 
 
