@@ -170,10 +170,11 @@ def country_share(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(F.col("booking_status") == "Canceled").alias("cancelled"),
     )
-    everything = Window.partitionBy()
+    total = hotel.agg(F.count(F.lit(1))).scalar()
+    # One row per distinct country code: the rank's single-partition window stays small.
     return per.select(
         "country", "bookings",
-        safe_ratio(F.col("bookings"), F.sum("bookings").over(everything)).alias("share"),
+        safe_ratio(F.col("bookings"), total).alias("share"),
         "cancelled",
         safe_ratio(F.col("cancelled"), F.col("bookings")).alias("cancel_rate"),
         F.rank().over(Window.orderBy(F.desc("bookings"))).cast("int").alias("rank"),
