@@ -64,8 +64,17 @@ def _file_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Apply one micro-batch to the state folder; safe to repeat for the same ``batch_id``."""
+INGEST = "ingest"
+RECEIPTS = "receipts"
+CANCELLATIONS = "cancellations"
+ALL_OUTPUTS = frozenset({INGEST, RECEIPTS, CANCELLATIONS})
+
+
+def process_batch(batch: DataFrame, batch_id: int, state_dir: str, outputs=ALL_OUTPUTS) -> None:
+    """Apply one micro-batch to the state folder; safe to repeat for the same ``batch_id``.
+    ``outputs`` picks which results to maintain besides the ``seen`` table: typed rows and
+    quarantine (``INGEST``), the daily monitor (``RECEIPTS``), current counts
+    (``CANCELLATIONS``)."""
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     seen_path = f"{state_dir}/seen"
@@ -83,25 +92,34 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     seen_cols = [*fd.KEYS, "source", "text", "fields", "reason", "receipt_date", "batch_id"]
     write_partitions(new.select(*seen_cols), seen_path, ["receipt_date", "batch_id"])
 
-    for layout, name in ((fd.HOTEL_LAYOUT, "hotel_rows"), (fd.RESERVATION_LAYOUT, "reservation_rows")):
-        rows = _typed_with_line(new, layout).withColumn("batch_id", F.lit(batch_id))
-        write_partitions(rows, f"{state_dir}/{name}", ["batch_id"])
-    bad = new.where(F.col("reason").isNotNull()).select(
-        "file_name", "received_at", "line_no", F.col("text").alias("line"), "reason", "batch_id"
-    )
-    write_partitions(bad, f"{state_dir}/quarantine", ["batch_id"])
-    deliveries = new.select("file_name", "received_at", "receipt_date").distinct().withColumn("batch_id", F.lit(batch_id))
-    write_partitions(deliveries, f"{state_dir}/deliveries", ["batch_id"])
+    if INGEST in outputs:
+        for layout, name in ((fd.HOTEL_LAYOUT, "hotel_rows"), (fd.RESERVATION_LAYOUT, "reservation_rows")):
+            rows = _typed_with_line(new, layout).withColumn("batch_id", F.lit(batch_id))
+            write_partitions(rows, f"{state_dir}/{name}", ["batch_id"])
+        bad = new.where(F.col("reason").isNotNull()).select(
+            "file_name", "received_at", "line_no", F.col("text").alias("line"), "reason", "batch_id"
+        )
+        write_partitions(bad, f"{state_dir}/quarantine", ["batch_id"])
+
+    if RECEIPTS in outputs:
+        seen_now = spark.read.parquet(seen_path).where(F.col("receipt_date").isin(dates))
+        daily = seen_now.groupBy("receipt_date", "source").agg(
+            F.count_distinct("file_name").alias("files"),
+            F.count_distinct("file_name", "received_at").alias("deliveries"),
+            F.count_if(F.col("line_no") > 1).alias("data_lines"),
+            F.count_if((F.col("line_no") > 1) & F.col("reason").isNotNull()).alias("malformed_lines"),
+        )
+        write_partitions(daily, f"{state_dir}/daily_receipts", ["receipt_date"])
 
-    seen_now = spark.read.parquet(seen_path).where(F.col("receipt_date").isin(dates))
-    daily = seen_now.groupBy("receipt_date", "source").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count_distinct("file_name", "received_at").alias("deliveries"),
-        F.count_if(F.col("line_no") > 1).alias("data_lines"),
-        F.count_if((F.col("line_no") > 1) & F.col("reason").isNotNull()).alias("malformed_lines"),
-    )
-    write_partitions(daily, f"{state_dir}/daily_receipts", ["receipt_date"])
+    if CANCELLATIONS in outputs:
+        _update_file_counts(spark, new, state_dir, seen_path, batch_id)
 
+
+def _update_file_counts(spark: SparkSession, new: DataFrame, state_dir: str, seen_path: str, batch_id: int) -> None:
+    """Recount bookings and cancellations of every file the batch touched, from that file's
+    newest delivery so far (whose lines may span several batches)."""
+    deliveries = new.select("file_name", "received_at", "receipt_date").distinct().withColumn("batch_id", F.lit(batch_id))
+    write_partitions(deliveries, f"{state_dir}/deliveries", ["batch_id"])
     touched = new.select("file_name").distinct()
     all_deliveries = spark.read.parquet(f"{state_dir}/deliveries").join(touched, on="file_name", how="left_semi")
     newest = all_deliveries.groupBy("file_name").agg(F.max("received_at").alias("received_at")).checkpoint()
@@ -116,11 +134,11 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     )
 
 
-def run_feed_stream(stream: DataFrame, state_dir: str) -> None:
+def run_feed_stream(stream: DataFrame, state_dir: str, outputs=ALL_OUTPUTS) -> None:
     """Consume everything available in ``stream`` and stop; a later call with the same
-    ``state_dir`` resumes from the stream checkpoint kept there."""
+    ``state_dir`` (and the same ``outputs``) resumes from the stream checkpoint kept there."""
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state_dir))
+        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state_dir, outputs))
         .option("checkpointLocation", f"{state_dir}/_stream_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -162,22 +180,22 @@ def current_cancellations(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-def _stream_folder(spark: SparkSession, folder: str) -> str:
+def _stream_folder(spark: SparkSession, folder: str, outputs) -> str:
     state_dir = new_run_dir(spark, "feed_stream")
-    run_feed_stream(read_feed_stream(spark, folder), state_dir)
+    run_feed_stream(read_feed_stream(spark, folder), state_dir, frozenset(outputs))
     return state_dir
 
 
 def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed table into typed per-source rows and return what was ingested."""
-    return ingested_rows(spark, _stream_folder(spark, folder))
+    return ingested_rows(spark, _stream_folder(spark, folder, {INGEST}))
 
 
 def feed_daily_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed table and return the per-day delivery monitor."""
-    return daily_receipts(spark, _stream_folder(spark, folder))
+    return daily_receipts(spark, _stream_folder(spark, folder, {RECEIPTS}))
 
 
 def feed_stream_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the feed table and return bookings and cancellations of current file content."""
-    return current_cancellations(spark, _stream_folder(spark, folder))
+    return current_cancellations(spark, _stream_folder(spark, folder, {CANCELLATIONS}))
