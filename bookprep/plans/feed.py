@@ -205,9 +205,6 @@ def upsert_reservation_feed(spark: SparkSession, folder: str, table_path: str |
     return upsert_table_in_place(spark, path, feed_rows)
 
 
-UPSERT_RESERVATION_FEED_COLUMNS = recipe.RESERVATION_SCHEMA.fieldNames()
-
-
 # ---------------------------------------------------------------------------------------------
 # Incremental loading of deliveries into current tables.
 

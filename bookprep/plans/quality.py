@@ -3,8 +3,6 @@ near-duplicate bookings and conflicting guest countries."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,7 +224,3 @@ WITH k AS (
 SELECT e AS email_normalized, list_sort(list_distinct(list(c))) AS countries, count(*) AS bookings
 FROM k GROUP BY e HAVING count(DISTINCT c) >= 2
 """
-
-
-def _union(frames):
-    return reduce(DataFrame.unionByName, frames)
