@@ -8,6 +8,7 @@ per column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -328,3 +329,28 @@ def null_counts(df: DataFrame, group_col: str, groups: Sequence[str], cols: Sequ
         for ci, c in enumerate(cols)
     ]
     return stats.select(F.inline(F.array(*entries)))
+
+
+@dataclass(frozen=True)
+class TableProfile:
+    """Every profile of one table, as lazy DataFrames: nothing runs until a member is used."""
+
+    columns: DataFrame
+    shape: DataFrame
+    duplicates: DataFrame
+    duplicate_groups: DataFrame
+    correlation: DataFrame
+    preview: DataFrame
+
+
+def profile_table(df: DataFrame, table_name: str, preview: int = 5) -> TableProfile:
+    """Profile any table: per-column statistics, size, duplicate counts and groups, pair-wise
+    correlation of numeric columns, and a few rows to look at."""
+    return TableProfile(
+        columns=profile_columns(df, table_name),
+        shape=profile_shape(df, table_name),
+        duplicates=duplicate_summary(df, table_name),
+        duplicate_groups=duplicate_groups(df, copies_col=fresh_name(df, "copies")),
+        correlation=correlation_matrix(df, table_name),
+        preview=preview_rows(df, preview),
+    )

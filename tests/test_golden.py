@@ -50,3 +50,33 @@ def test_tiny_merge(spark):
     assert hotel_rows == ["INN50000", "INN50001", "INN50002", "INN50003"]
     hotel_by_key = {(r.lead_time, r.arrival_month, r.is_canceled) for r in rows if r.hotel is not None}
     assert hotel_by_key == {(40, 7, False), (90, 12, True), (7, 0, True), (15, 1, True)}
+
+
+def test_pipeline_from_csv_files(spark, tmp_path):
+    from bookprep.plans import export
+
+    res = _write(str(tmp_path), "r.csv", RESERVATIONS_CSV)
+    hotel = _write(str(tmp_path), "h.csv", HOTEL_CSV)
+    out = str(tmp_path / "out")
+    profiles, columns, counts = export.run_pipeline(spark, res, hotel, out)
+    assert {r.output: r.row_count for r in counts.collect()} == {
+        "reservations_cleaned": 5, "hotel_cleaned": 4, "merged": 9
+    }
+    assert profiles.count() == 23
+    presence = {r.column_name: r.presence for r in columns.collect()}
+    assert presence["email"] == "right_only" and presence["lead_time"] == "both"
+    back = csv.csv_scan(spark, os.path.join(out, "merged_hotel_data.csv"), None)
+    assert back.count() == 9
+
+
+def test_profile_table_bundle(spark):
+    from bookprep.operators.profile import profile_table
+
+    df = spark.createDataFrame([(1, 2.0, "a"), (1, 2.0, "a"), (3, 1.0, None)], "x int, y double, s string")
+    p = profile_table(df, "t")
+    assert p.shape.first().row_count == 3
+    assert p.duplicates.first().duplicate_rows == 1
+    assert p.duplicate_groups.first().copies == 2
+    assert p.columns.count() == 3
+    assert p.correlation.count() == 2
+    assert p.preview.count() == 3
