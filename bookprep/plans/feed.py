@@ -248,8 +248,17 @@ def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None =
         classified = fd.classify(current, layout)
         typed = fd.typed_rows(classified, layout).join(
             classified.select(*fd.KEYS, F.col("text").alias("line")), on=fd.KEYS
-        ).withColumn("business_date", fd.business_date(F.col("file_name")))
-        _replace_rows(spark, f"{state_dir}/current_{layout.source}", typed, newest, ["file_name"])
+        )
+        # One marker row (line_no NULL) per replaced file of this layout, so the file's date
+        # partition is rewritten even when its new delivery has no well-formed line.
+        markers = newest.where(fd.source_of(F.col("file_name")) == layout.source).select(
+            *[
+                (F.col(c) if c in ("file_name", "received_at") else F.lit(None).cast(t)).alias(c)
+                for c, t in ((f.name, f.dataType) for f in typed.schema.fields)
+            ]
+        )
+        rows = typed.unionByName(markers).withColumn("business_date", fd.business_date(F.col("file_name")))
+        _replace_rows(spark, f"{state_dir}/current_{layout.source}", rows, newest, ["file_name"])
     batch_lines = salted_join(lines, batch, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
     bad = fd.quarantine(batch_lines).withColumn("business_date", fd.business_date(F.col("file_name")))
     _replace_rows(spark, f"{state_dir}/quarantine", bad, batch, ["file_name", "received_at"])
@@ -265,7 +274,8 @@ def current_feed_tables(spark: SparkSession, state_dir: str) -> DataFrame:
     for layout in fd.LAYOUTS:
         path = f"{state_dir}/current_{layout.source}"
         if path_exists(spark, path):
-            frames.append(spark.read.parquet(path).select("file_name", "line_no", "received_at", "line"))
+            current = spark.read.parquet(path).where(F.col("line_no").isNotNull())
+            frames.append(current.select("file_name", "line_no", "received_at", "line"))
     if not frames:
         return spark.createDataFrame([], "file_name string, line_no bigint, received_at timestamp, line string")
     return frames[0].unionByName(frames[1]) if len(frames) == 2 else frames[0]

@@ -17,7 +17,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite); other
-    partitions are left as they are. Writing the same rows again gives the same table."""
+    partitions are left as they are. Writing the same rows again gives the same table. An
+    empty frame does not create a table that does not exist yet (it would have no schema)."""
+    if not path_exists(df.sparkSession, path) and df.isEmpty():
+        return
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -127,7 +127,13 @@ def _update_file_counts(spark: SparkSession, new: DataFrame, state_dir: str, see
     current = spark.read.parquet(seen_path).where(F.col("receipt_date").isin(newest_dates)).join(
         newest, on=["file_name", "received_at"], how="left_semi"
     )
-    counts = _file_counts(current).withColumn("business_date", fd.business_date(F.col("file_name")))
+    counts = _file_counts(current)
+    # A marker row (source NULL) per touched file keeps its partition rewritten even when its
+    # newest delivery has no well-formed line.
+    markers = newest.select(
+        "file_name", *[F.lit(None).cast(f.dataType).alias(f.name) for f in counts.schema.fields[1:]]
+    )
+    counts = counts.unionByName(markers).withColumn("business_date", fd.business_date(F.col("file_name")))
     replace_rows(
         spark, f"{state_dir}/file_counts", counts, newest, ["file_name"], "business_date",
         fd.business_date(F.col("file_name")),
@@ -166,7 +172,12 @@ def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def daily_receipts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Files, deliveries, data lines and malformed lines per receipt day and source."""
-    return spark.read.parquet(f"{state_dir}/daily_receipts").select(
+    path = f"{state_dir}/daily_receipts"
+    if not path_exists(spark, path):
+        return spark.createDataFrame(
+            [], "receipt_date date, source string, files bigint, deliveries bigint, data_lines bigint, malformed_lines bigint"
+        )
+    return spark.read.parquet(path).select(
         "receipt_date", "source", "files", "deliveries", "data_lines", "malformed_lines"
     )
 
@@ -174,7 +185,12 @@ def daily_receipts(spark: SparkSession, state_dir: str) -> DataFrame:
 def current_cancellations(spark: SparkSession, state_dir: str) -> DataFrame:
     """Bookings and cancellations per source and arrival year-month over each file's current
     delivery."""
-    counts = spark.read.parquet(f"{state_dir}/file_counts")
+    path = f"{state_dir}/file_counts"
+    if not path_exists(spark, path):
+        return spark.createDataFrame(
+            [], "source string, arrival_year int, arrival_month int, bookings bigint, cancelled bigint"
+        )
+    counts = spark.read.parquet(path).where(F.col("source").isNotNull())
     return counts.groupBy("source", "arrival_year", "arrival_month").agg(
         F.sum("bookings").cast("long").alias("bookings"), F.sum("cancelled").cast("long").alias("cancelled")
     )

@@ -70,3 +70,44 @@ def test_upsert_reservation_feed_law(spark, sf0001, tmp_path):
     ids = [r.Booking_ID for r in once]
     assert feed_ids <= set(ids)
     assert all(ids.count(i) == 1 for i in feed_ids)
+
+
+def _tiny_feed(spark):
+    import datetime as dt
+
+    # Made-up delivered lines for the test: file A arrives with two bookings, then again with
+    # only a malformed line; file B arrives once.
+    header = "Booking_ID,stays_in_weekend_nights,stays_in_week_nights,lead_time,arrival_year,arrival_month,arrival_date,market_segment_type,avg_price_per_room,booking_status"
+    a = "customer-reservations-2018-01-02-000001.csv"
+    b = "customer-reservations-2018-01-03-000002.csv"
+    t1, t2, t3 = dt.datetime(2018, 1, 3, 8), dt.datetime(2018, 1, 4, 9), dt.datetime(2018, 1, 9, 7)
+    rows = [
+        (a, 1, t1, header), (a, 2, t1, "INN90001,1,2,10,2018,1,5,Online,80.00,Canceled"),
+        (a, 3, t1, "INN90002,0,1,3,2018,1,6,Offline,70.00,Not_Canceled"),
+        (b, 1, t2, header), (b, 2, t2, "INN90003,2,2,1,2018,2,1,Online,90.00,Not_Canceled"),
+        (a, 1, t3, header), (a, 2, t3, "INN90001,1,2,n/a,2018,1,5,Online,80.00,Canceled"),
+    ]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, received_at timestamp, line string")
+
+
+def test_empty_redelivery_replaces_file_rows(spark, tmp_path):
+    feed_df = _tiny_feed(spark)
+    state = str(tmp_path / "state")
+    while feed.load_feed_run(feed_df, state, max_deliveries=1):
+        pass
+    current = {(r.file_name[-10:], r.line_no) for r in feed.current_feed_tables(spark, state).collect()}
+    assert current == {("000002.csv", 2)}
+
+
+def test_empty_redelivery_in_stream(spark, tmp_path):
+    from bookprep.streaming import feed_stream as fs
+
+    landing = tmp_path / "landing"
+    feed_df = _tiny_feed(spark)
+    feed_df.where("received_at < '2018-01-05'").coalesce(1).write.parquet(str(landing / "booking_feed-000.parquet"))
+    state = str(tmp_path / "state")
+    fs.run_feed_stream(fs.read_feed_stream(spark, str(landing)), state)
+    assert sum(r.bookings for r in fs.current_cancellations(spark, state).collect()) == 3
+    feed_df.where("received_at > '2018-01-05'").coalesce(1).write.parquet(str(landing / "booking_feed-001.parquet"))
+    fs.run_feed_stream(fs.read_feed_stream(spark, str(landing)), state)
+    assert sum(r.bookings for r in fs.current_cancellations(spark, state).collect()) == 1
