@@ -72,8 +72,8 @@ def _as_text(value: Column, dt: DataType) -> Column:
 
 def _long_form(df: DataFrame) -> DataFrame:
     """One row per (input row, column): ``ci`` (column index), ``isnull``, ``num`` (the value as
-    a number, if it reads as one), ``ord`` (numeric columns: the value as a double, for the
-    extremes) and ``key`` (an equality key: NaN as one value, -0.0 as 0.0, NULL for NULL and
+    a number, if it reads as one), ``ord`` and ``ordl`` (numeric columns: the value as a double,
+    and integer columns as a bigint, for exact extremes) and ``key`` (an equality key: NaN as one value, -0.0 as 0.0, NULL for NULL and
     for map columns; for text it is the text itself, so its extremes are the column's)."""
     entries = []
     for i, field in enumerate(df.schema.fields):
@@ -81,6 +81,7 @@ def _long_form(df: DataFrame) -> DataFrame:
         dt = field.dataType
         number = _as_number(field)
         numeric = isinstance(dt, NumericType)
+        integral = isinstance(dt, (IntegerType, LongType, ShortType, ByteType))
         if isinstance(dt, (FloatType, DoubleType)):
             key = F.when(col == 0, F.lit("0.0")).otherwise(col.cast("double").cast("string"))
         elif isinstance(dt, MapType):
@@ -94,15 +95,16 @@ def _long_form(df: DataFrame) -> DataFrame:
                 col.isNull().alias("isnull"),
                 (number if number is not None else F.lit(None)).cast("double").alias("num"),
                 (col.cast("double") if numeric else F.lit(None)).cast("double").alias("ord"),
+                (col.cast("long") if integral else F.lit(None)).cast("long").alias("ordl"),
                 (key if orderable else F.lit(None).cast("string")).alias("key"),
             )
         )
     return df.select(F.inline(F.array(*entries)))
 
 
-def _render_extreme(value: Column, dt: DataType) -> Column:
+def _render_extreme(value: Column, exact_int: Column, dt: DataType) -> Column:
     if isinstance(dt, (IntegerType, LongType, ShortType, ByteType)):
-        return value.cast("long").cast("string")
+        return exact_int.cast("string")
     if isinstance(dt, FloatType):
         return value.cast("float").cast("string")
     return value.cast("string")
@@ -129,6 +131,8 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
         F.stddev_samp("num").alias("stddev"),
         F.min("ord").alias("lo_num"),
         F.max("ord").alias("hi_num"),
+        F.min("ordl").alias("lo_int"),
+        F.max("ordl").alias("hi_int"),
     )
     distinct = (
         long.where(F.col("key").isNotNull())
@@ -152,8 +156,8 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     spark = df.sparkSession
     columns = spark.range(1).select(F.inline(F.array(*meta)))
     joined = F.broadcast(columns).join(stats, on="ci", how="left").join(F.broadcast(distinct), on="ci", how="left")
-    lo = F.coalesce(*[F.when(F.col("ci") == i, _render_extreme(F.col("lo_num"), f.dataType)) for i, f in enumerate(fields)]) if fields else F.lit(None)
-    hi = F.coalesce(*[F.when(F.col("ci") == i, _render_extreme(F.col("hi_num"), f.dataType)) for i, f in enumerate(fields)]) if fields else F.lit(None)
+    lo = F.coalesce(*[F.when(F.col("ci") == i, _render_extreme(F.col("lo_num"), F.col("lo_int"), f.dataType)) for i, f in enumerate(fields)]) if fields else F.lit(None)
+    hi = F.coalesce(*[F.when(F.col("ci") == i, _render_extreme(F.col("hi_num"), F.col("hi_int"), f.dataType)) for i, f in enumerate(fields)]) if fields else F.lit(None)
     return joined.select(
         F.lit(table_name).alias("table_name"),
         "position",

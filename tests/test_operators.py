@@ -113,3 +113,10 @@ def test_constraints_report_and_enforce(spark):
     assert {(r.rule, r.violations) for r in report.collect()} == {("unique", 2), ("not_null", 1)}
     with pytest.raises(integrate.ConstraintViolation):
         integrate.enforce_constraints(report)
+
+
+def test_profile_bigint_extremes_exact(spark):
+    big = 2**62 + 1
+    df = spark.createDataFrame([(big,), (big - 1,), (None,)], "v bigint")
+    row = profile.profile_columns(df, "t").first()
+    assert (row.min_value, row.max_value) == (str(big - 1), str(big))
