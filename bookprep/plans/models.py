@@ -3,6 +3,7 @@ on the feed's current bookings, feed scoring, and k-means booking segments."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -17,7 +18,7 @@ from bookprep.functions.numbers import finite_or_null
 from bookprep.operators import bookings as recipe
 from bookprep.plans.feed import current_typed
 from bookprep.plans.merge import SOURCE, merged_with_source
-from bookprep.session import new_run_dir
+from bookprep.session import ensure_checkpoint_dir, new_run_dir
 from bookprep.sources import feed as fd
 
 NUMERIC_FEATURES = (
@@ -85,8 +86,13 @@ def area_under_roc(scored: DataFrame) -> float:
 
 
 def train_cancellation_model(merged: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit the cancellation pipeline on merged bookings and save it when ``model_path`` is given."""
-    model = cancellation_pipeline().fit(_features(merged))
+    """Fit the cancellation pipeline on merged bookings and save it when ``model_path`` is given.
+    The features are persisted (memory, spilling to disk) for the fit's several passes."""
+    features = _features(merged).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = cancellation_pipeline().fit(features)
+    finally:
+        features.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return model
@@ -124,7 +130,9 @@ def cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
 def booking_kmeans_segments(spark: SparkSession, folder: str, k: int = 5, seed: int = 11) -> DataFrame:
     """Behavioural groups of merged bookings by k-means over log-scaled lead time, stay length
     and room price (standardised); one row per cluster with its size, centre in original units
-    and cancellation rate. Bookings without a usable lead time, stay or price are left out."""
+    and cancellation rate. Bookings without a usable lead time, stay or price are left out.
+    The input is persisted for the iterations and released once the summary (k rows) is
+    checkpointed."""
     merged = merged_with_source(spark, folder)
     nights = F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")
     price = finite_or_null(F.col("avg_price_per_room"))
@@ -147,8 +155,9 @@ def booking_kmeans_segments(spark: SparkSession, folder: str, k: int = 5, seed:
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30),
         ]
     )
+    logged = logged.persist(StorageLevel.MEMORY_AND_DISK)
     clustered = pipeline.fit(logged).transform(logged)
-    return clustered.groupBy("segment").agg(
+    summary = clustered.groupBy("segment").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.avg("lead").alias("avg_lead_time"),
         F.avg("nights").alias("avg_nights"),
@@ -156,3 +165,7 @@ def booking_kmeans_segments(spark: SparkSession, folder: str, k: int = 5, seed:
         F.avg(F.col("is_canceled").cast("double")).alias("cancel_rate"),
         F.count_if(F.col(SOURCE) == recipe.HOTEL_SOURCE).alias("hotel_bookings"),
     )
+    ensure_checkpoint_dir(spark)
+    summary = summary.checkpoint()
+    logged.unpersist()
+    return summary
