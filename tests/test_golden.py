@@ -6,6 +6,8 @@ import tempfile
 from bookprep.operators import bookings as recipe
 from bookprep.sources import csv
 
+# Both CSV texts are made up for the test: a handful of bookings covering impossible dates,
+# ISO weeks at year ends, duplicates, NULL statuses and odd month names.
 RESERVATIONS_CSV = """Booking_ID,stays_in_weekend_nights,stays_in_week_nights,lead_time,arrival_year,arrival_month,arrival_date,market_segment_type,avg_price_per_room,booking_status
 INN00001,1,2,30,2017,10,2,Offline,70.0,Not_Canceled
 INN00002,0,3,5,2018,2,29,Online,99.5,Canceled
