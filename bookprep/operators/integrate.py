@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from bookprep.operators.schema import quoted, row_counts
+from bookprep.operators.skew import salted_join
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
@@ -123,6 +124,9 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
 def upsert_by_key(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``updates`` replace the table's rows with the same key; new keys are added.
     Table rows are deduplicated exactly first. Applying the same updates twice gives the same
-    result. The anti join shuffles on the key; Spark's adaptive execution splits skewed keys."""
-    kept = dedup_exact(table).join(updates.select(quoted(key)).distinct(), on=key, how="left_anti")
+    result. The anti join is salted by a hash of the whole table row, so a key repeated by a
+    large share of the table's rows is checked by many tasks."""
+    rows = dedup_exact(table)
+    keys = updates.select(quoted(key)).distinct()
+    kept = salted_join(rows, keys, on=[key], spread_by=[quoted(c) for c in table.columns], how="left_anti")
     return kept.unionByName(updates.select(*[quoted(c) for c in table.columns]))
