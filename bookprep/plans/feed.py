@@ -233,7 +233,8 @@ def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None =
     if max_deliveries:
         pending = pending.limit(max_deliveries)
     batch = pending.checkpoint()
-    if batch.isEmpty():
+    processed = batch.count()
+    if processed == 0:
         return 0
     newest = batch.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
     if done is not None:
@@ -262,7 +263,6 @@ def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None =
     batch_lines = salted_join(lines, batch, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
     bad = fd.quarantine(batch_lines).withColumn("business_date", fd.business_date(F.col("file_name")))
     _replace_rows(spark, f"{state_dir}/quarantine", bad, batch, ["file_name", "received_at"])
-    processed = batch.count()
     batch.write.mode("append").parquet(log_path)
     return processed
 
