@@ -225,8 +225,7 @@ def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None =
     spark = feed.sparkSession
     ensure_checkpoint_dir(spark)
     log_path = f"{state_dir}/delivery_log"
-    lines = fd.distinct_feed(feed)
-    deliveries = lines.select("file_name", "received_at").distinct()
+    deliveries = feed.select("file_name", "received_at").distinct()
     done = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
     pending = deliveries if done is None else deliveries.join(done, on=["file_name", "received_at"], how="left_anti")
     pending = pending.orderBy("received_at", "file_name")
@@ -244,12 +243,12 @@ def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None =
         ).drop("__loaded")
     newest = newest.checkpoint()
     spread = [F.col("line_no")]
-    current = salted_join(lines, newest, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
+    # Only this run's deliveries are parsed, once: their raw rows are picked out first.
+    raw = salted_join(feed, batch, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
+    batch_lines = fd.distinct_feed(raw).checkpoint()
+    current = salted_join(batch_lines, newest, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
     for layout in fd.LAYOUTS:
-        classified = fd.classify(current, layout)
-        typed = fd.typed_rows(classified, layout).join(
-            classified.select(*fd.KEYS, F.col("text").alias("line")), on=fd.KEYS
-        )
+        typed = fd.typed_rows(fd.classify(current, layout), layout, with_line=True)
         # One marker row (line_no NULL) per replaced file of this layout, so the file's date
         # partition is rewritten even when its new delivery has no well-formed line.
         markers = newest.where(fd.source_of(F.col("file_name")) == layout.source).select(
@@ -260,7 +259,6 @@ def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None =
         )
         rows = typed.unionByName(markers).withColumn("business_date", fd.business_date(F.col("file_name")))
         _replace_rows(spark, f"{state_dir}/current_{layout.source}", rows, newest, ["file_name"])
-    batch_lines = salted_join(lines, batch, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
     bad = fd.quarantine(batch_lines).withColumn("business_date", fd.business_date(F.col("file_name")))
     _replace_rows(spark, f"{state_dir}/quarantine", bad, batch, ["file_name", "received_at"])
     batch.write.mode("append").parquet(log_path)

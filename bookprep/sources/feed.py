@@ -144,12 +144,15 @@ def classify(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.where((F.col("source") == layout.source) & (F.col("line_no") > 1))
 
 
-def typed_rows(classified: DataFrame, layout: Layout, lineage: bool = True) -> DataFrame:
-    """Well-formed lines as rows of the layout's declared schema (no inference pass)."""
+def typed_rows(classified: DataFrame, layout: Layout, lineage: bool = True, with_line: bool = False) -> DataFrame:
+    """Well-formed lines as rows of the layout's declared schema (no inference pass), after the
+    lineage columns when ``lineage``, followed by the cleaned text as ``line`` when
+    ``with_line``."""
     good = classified.where((F.col("line_no") > 1) & F.col("reason").isNull())
     cols = [field(F.col("fields"), i).cast(f.dataType).alias(f.name) for i, f in enumerate(layout.schema.fields)]
     lineage_cols = [F.col(k) for k in KEYS] if lineage else []
-    return good.select(*lineage_cols, *cols)
+    line_cols = [F.col("text").alias("line")] if with_line else []
+    return good.select(*lineage_cols, *cols, *line_cols)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

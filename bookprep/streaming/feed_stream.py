@@ -44,8 +44,7 @@ def read_feed_stream(
 
 
 def _typed_with_line(rows: DataFrame, layout: fd.Layout) -> DataFrame:
-    typed = fd.typed_rows(rows.where(F.col("source") == layout.source), layout)
-    return typed.join(rows.select(*fd.KEYS, F.col("text").alias("line")), on=fd.KEYS)
+    return fd.typed_rows(rows.where(F.col("source") == layout.source), layout, with_line=True)
 
 
 def _file_counts(rows: DataFrame) -> DataFrame:
