@@ -22,14 +22,25 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return fd.distinct_feed(tables.booking_feed(spark, folder))
 
 
+def _layout_lines(spark: SparkSession, folder: str, layout: fd.Layout, current_only: bool = False) -> DataFrame:
+    """Parsed lines of one layout's files; the file-name prefix filter reaches the Parquet scan,
+    and with ``current_only`` superseded deliveries are dropped before anything is parsed."""
+    raw = tables.booking_feed(spark, folder).where(F.col("file_name").startswith(layout.prefix))
+    if current_only:
+        raw = fd.current_lines(raw)
+    return fd.distinct_feed(raw)
+
+
 def parse_hotel_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed hotel rows of every delivery, with file name, receipt time and line number."""
-    return fd.typed_rows(fd.classify(_lines(spark, folder), fd.HOTEL_LAYOUT), fd.HOTEL_LAYOUT)
+    lines = _layout_lines(spark, folder, fd.HOTEL_LAYOUT)
+    return fd.typed_rows(fd.classify(lines, fd.HOTEL_LAYOUT), fd.HOTEL_LAYOUT)
 
 
 def parse_reservation_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed reservation rows of every delivery, with file name, receipt time and line number."""
-    return fd.typed_rows(fd.classify(_lines(spark, folder), fd.RESERVATION_LAYOUT), fd.RESERVATION_LAYOUT)
+    lines = _layout_lines(spark, folder, fd.RESERVATION_LAYOUT)
+    return fd.typed_rows(fd.classify(lines, fd.RESERVATION_LAYOUT), fd.RESERVATION_LAYOUT)
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +157,7 @@ WHERE a.text IS DISTINCT FROM b.text
 
 def current_typed(spark: SparkSession, folder: str, layout: fd.Layout, lineage: bool = False) -> DataFrame:
     """Well-formed, typed rows of each file's latest delivery for one layout."""
-    lines = fd.current_lines(_lines(spark, folder))
+    lines = _layout_lines(spark, folder, layout, current_only=True)
     return fd.typed_rows(fd.classify(lines, layout), layout, lineage=lineage)
 
 

@@ -172,7 +172,7 @@ def current_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def current_lines(lines: DataFrame, salts: int = 32) -> DataFrame:
-    """Lines of each file's latest delivery only. The join to the per-file latest receipt time
+    """Lines (raw or parsed) of each file's latest delivery only. The join to the per-file latest receipt time
     is salted on the line number, so a file holding a large share of all lines is spread over
     ``salts`` tasks."""
     return salted_join(
