@@ -293,22 +293,23 @@ def candidate_keys(df: DataFrame, table_name: str) -> DataFrame:
 def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ distinct-value estimates per column (relative standard deviation ``rsd``),
     with the exact row count; one pass, fixed memory per column, for tables too large for
-    exact distinct counting."""
-    fields = [f for f in df.schema.fields if not isinstance(f.dataType, MapType)]
-    rows = fresh_name(df, "__rows")
-    aggs = [F.count(F.lit(1)).alias(rows)]
-    aggs += [F.approx_count_distinct(quoted(f.name), rsd).alias(f"ad{i}") for i, f in enumerate(fields)]
-    stats = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(f.name).alias("column_name"),
-            F.col(f"ad{i}").cast("long").alias("approx_distinct"),
-            F.col(rows).cast("long").alias("exact_rows"),
-        )
-        for i, f in enumerate(fields)
+    exact distinct counting. Values are sketched in the long form (one sketch per row, keyed by
+    column), where NaN counts once and -0.0 equals 0.0 as in exact counting."""
+    fields = df.schema.fields
+    sketches = _long_form(df).groupBy("ci").agg(
+        F.approx_count_distinct("key", rsd).alias("approx_distinct")
+    )
+    rows = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    meta = [
+        F.struct(F.lit(i).alias("ci"), F.lit(f.name).alias("column_name")) for i, f in enumerate(fields)
     ]
-    return stats.select(F.inline(F.array(*entries)))
+    columns = df.sparkSession.range(1).select(F.inline(F.array(*meta)))
+    return F.broadcast(columns).join(sketches, on="ci", how="left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct"),
+        rows.cast("long").alias("exact_rows"),
+    )
 
 
 def null_counts(df: DataFrame, group_col: str, groups: Sequence[str], cols: Sequence[str]) -> DataFrame:
