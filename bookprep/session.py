@@ -12,19 +12,21 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    On a cluster it must be set (``spark.checkpoint.dir``) to storage every executor reaches.
-    Only a local-mode session without one gets a fresh folder of its own.
+    On a cluster it must be set (``spark.checkpoint.dir``, or a checkpoint directory set on the
+    SparkContext) to storage every executor reaches. Only a local-mode session without one gets
+    a fresh folder of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="bookprep-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bookprep-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
