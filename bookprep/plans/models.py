@@ -3,6 +3,8 @@ on the feed's current bookings, feed scoring, and k-means booking segments."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -18,8 +20,10 @@ from bookprep.functions.numbers import finite_or_null
 from bookprep.operators import bookings as recipe
 from bookprep.plans.feed import current_typed
 from bookprep.plans.merge import SOURCE, merged_with_source
-from bookprep.session import ensure_checkpoint_dir, new_run_dir
+from bookprep.session import ensure_checkpoint_dir, shared_dir
 from bookprep.sources import feed as fd
+from bookprep.sources import tables
+from bookprep.sources.partitions import path_exists
 
 NUMERIC_FEATURES = (
     "lead_time",
@@ -102,10 +106,36 @@ def train_cancellation_model(merged: DataFrame, model_path: str | None = None) -
     return model
 
 
+def _snapshot_model_path(spark: SparkSession, folder: str) -> str:
+    """Model folder for the current contents of the training tables: the key hashes each table's
+    path, size and modification time, so changed inputs never reuse an older model."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in (tables.RESERVATIONS, tables.HOTEL):
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        parts.append(f"{status.getPath().toString()}|{fs.getContentSummary(path).getLength()}|{status.getModificationTime()}")
+    key = hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
+    return f"{shared_dir(spark)}/bookprep/models/cancellation-{key}"
+
+
+def trained_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The cancellation model for the current training tables: loaded when one was already
+    trained and saved for exactly these inputs, else trained and saved."""
+    path = _snapshot_model_path(spark, folder)
+    if path_exists(spark, f"{path}/metadata"):
+        return PipelineModel.load(path)
+    return train_cancellation_model(merged_with_source(spark, folder), path)
+
+
 def cancellation_model_eval(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Train on the merged extract tables, save the model, score the feed's current bookings
-    (never used in training) and report train and test sizes and the test AUC."""
-    path = model_dir or f"{new_run_dir(spark, 'models')}/cancellation_gbt"
+    (never used in training) and report train and test sizes and the test AUC. The model is
+    saved under ``model_dir`` or, by default, under the key of the training tables' contents,
+    where the scoring job finds it."""
+    path = model_dir or _snapshot_model_path(spark, folder)
     train = merged_with_source(spark, folder)
     train_cancellation_model(train, path)
     test = _features(feed_bookings(spark, folder))
@@ -122,8 +152,9 @@ def cancellation_model_eval(spark: SparkSession, folder: str, model_dir: str | N
 
 def cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of cancellation for every current feed booking, with its file, receipt time,
-    line number, source and booking id (reservations only)."""
-    model = train_cancellation_model(merged_with_source(spark, folder))
+    line number, source and booking id (reservations only), from the model trained on the
+    merged bookings (reused when one was trained on the same table contents)."""
+    model = trained_model(spark, folder)
     scored = model.transform(_features(feed_bookings(spark, folder, lineage=True)))
     return scored.select(
         *fd.KEYS, SOURCE, "id", "is_canceled",
