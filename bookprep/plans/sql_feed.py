@@ -16,7 +16,7 @@ _DEC = "(f[{i}] IS NULL OR regexp_full_match(f[{i}], '[+-]?([0-9]+(\\.[0-9]*)?|\
 _SQL_TYPES = {"int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR"}
 
 
-def _checks(layout) -> str:
+def _value_checks(layout) -> str:
     parts = []
     for i, f in enumerate(layout.schema.fields, start=1):
         t = f.dataType.simpleString()
@@ -32,7 +32,7 @@ def _classified(layout) -> str:
 {layout.source}_lines AS (
   SELECT *, CASE WHEN text = '' THEN 'empty' WHEN text = '{layout.header}' THEN 'header'
                  WHEN len(f) <> {layout.width} THEN 'field_count'
-                 WHEN NOT ({_checks(layout)}) THEN 'bad_value' END AS reason
+                 WHEN NOT ({_value_checks(layout)}) THEN 'bad_value' END AS reason
   FROM feed_fields WHERE source = '{layout.source}')"""
 
 
