@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 #: space across the spaces at which texts are cut, so such texts are encoded whole.
 _WIDE_SPACE = r"[^\pL\pN\pP\pS] ([^\pL\pN\pP\pS]|$)"
 
+#: Marks that often follow a word.
+MARKS = frozenset(".,!?;:")
+
 
 def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, pa.Array]]:
     """(first row, texts) of runs of rows that hold about ``most_bytes`` at most; a longer text
@@ -38,10 +41,11 @@ class WordEncoder:
     """Encode texts with a tokenizer file of the ``tokenizers`` library.
 
     The ids equal those of the library on the whole texts, without special tokens: byte-pair
-    tokenizers that split at white space never join what a single space separates.
+    tokenizers that split words at white space and punctuation never join what a single space
+    separates.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -51,6 +55,7 @@ class WordEncoder:
         added = self.joined.get_added_tokens_decoder().items()
         self.end_id, self.end = next(((i, t.content) for i, t in added if t.special), (None, None))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.most_words = most_words
 
     def _learn(self, parts: list[str]) -> None:
@@ -74,10 +79,21 @@ class WordEncoder:
             )
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        self._learn(list({part for part in parts if part not in self.known}))
-        return [self.known[part] for part in parts]
+        known = self.known
+        if len(known) > self.most_words:
+            self.older, self.known = known, {}
+            known = self.known
+        new = set(parts).difference(known)
+        for part in new.intersection(self.older):
+            known[part] = self.older[part]
+        new = [part for part in new if part not in known]
+        # Letters and a mark after them are always separate tokens.
+        marked = [part for part in new if part[-1:] in MARKS and part[-2:-1].isalpha()]
+        stems = {part[:-1] for part in marked}.union(MARKS).difference(known)
+        self._learn(list(stems.union(new).difference(marked)))
+        for part in marked:
+            known[part] = known[part[:-1]] + known[part[-1]]
+        return list(map(known.__getitem__, parts))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) one text after another, and the number of each text."""

@@ -22,3 +22,8 @@ def open_file(uri: str):
     """A file to read at any offset."""
     system, path = fs.FileSystem.from_uri(uri)
     return system.open_input_file(path)
+
+
+def file_exists(uri: str) -> bool:
+    system, path = fs.FileSystem.from_uri(uri)
+    return system.get_file_info(path).type == fs.FileType.File

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookprep.llm.encoding import slices, word_encoder
-from bookprep.llm.files import open_file, write_file
+from bookprep.llm.files import file_exists, open_file, write_file
 from bookprep.llm.key_index import PerfectHash, mix
 from bookprep.llm.tables import read_documents, tokenizer_file
 from bookprep.session import new_run_dir
@@ -132,8 +132,10 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             wanted = batch["doc_id"].to_numpy()
             if index is None:
-                part = batch["part"][0].as_py()
-                with open_file(f"{folder}/index/{part:08d}.npz") as source:
+                name = f"{folder}/index/{batch['part'][0].as_py():08d}.npz"
+                if not file_exists(name):
+                    return
+                with open_file(name) as source:
                     index = dict(np.load(io.BytesIO(source.read())))
                 hashed = PerfectHash([index[f"arr_{n}"] for n in range(len(index) - 4)])
             slots = hashed.slots(wanted)
