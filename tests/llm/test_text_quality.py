@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow as pa
 
-from bookprep.llm.quality import fit_quality_model, score_quality, style_counts
+from bookprep.llm.text_quality import fit_quality_model, score_quality, style_counts
 from bookprep.llm.tables import read_documents, read_labels
 from tests.llm.rows import SCHEMA, documents
 
