@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,6 @@ import pyarrow.compute as pc
 #: space across the spaces at which texts are cut, so such texts are encoded whole.
 _WIDE_SPACE = r"[^\pL\pN\pP\pS] ([^\pL\pN\pP\pS]|$)"
 
-#: Marks that often follow a word.
-MARKS = frozenset(".,!?;:")
-
 
 def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, pa.Array]]:
     """(first row, texts) of runs of rows that hold about ``most_bytes`` at most; a longer text
@@ -54,6 +52,8 @@ class WordEncoder:
         self.joined = Tokenizer.from_file(path)
         added = self.joined.get_added_tokens_decoder().items()
         self.end_id, self.end = next(((i, t.content) for i, t in added if t.special), (None, None))
+        one, two = self.whole.encode_batch([ascii_lowercase, ascii_uppercase], add_special_tokens=False)
+        self.same_case = one.ids == two.ids
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.most_words = most_words
@@ -87,17 +87,21 @@ class WordEncoder:
         for part in new.intersection(self.older):
             known[part] = self.older[part]
         new = [part for part in new if part not in known]
-        # Letters and a mark after them are always separate tokens.
-        marked = [part for part in new if part[-1:] in MARKS and part[-2:-1].isalpha()]
-        stems = {part[:-1] for part in marked}.union(MARKS).difference(known)
-        self._learn(list(stems.union(new).difference(marked)))
-        for part in marked:
-            known[part] = known[part[:-1]] + known[part[-1]]
+        # Letters and the marks after them are always separate tokens.
+        marked = [(part, stem) for part in new if (stem := part.rstrip(punctuation)) != part and stem[-1:].isalpha()]
+        apart = {stem for _, stem in marked}
+        apart.update(part[len(stem) :] for part, stem in marked)
+        apart.update(set(new).difference(part for part, _ in marked))
+        self._learn(list(apart.difference(known)))
+        for part, stem in marked:
+            known[part] = known[stem] + known[part[len(stem) :]]
         return list(map(known.__getitem__, parts))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) one text after another, and the number of each text."""
         texts = pc.fill_null(texts, "")
+        if self.same_case:
+            texts = pc.ascii_lower(texts)
         wide = pc.match_substring_regex(texts, _WIDE_SPACE)
         whole = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
         lists = pc.split_pattern(pc.if_else(wide, "", texts), " ")
