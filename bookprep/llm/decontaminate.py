@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookprep.llm.encoding import slices
+from bookprep.llm.key_filter import key_filter, may_hold
 from bookprep.llm.tables import read_benchmark, read_documents
 from bookprep.llm.words import MARKS, run_hashes, word_hashes
 from bookprep.session import new_run_dir
 
 #: Words that the shortest match has.
 LEAST_WORDS = 5
-#: Bits of the filter that tells which word runs may stand in a benchmark.
-FILTER_BITS = 1 << 24
-_BITMAP = 32_768
 
 
 def tile(item: np.ndarray, text: np.ndarray, least: int = LEAST_WORDS) -> int:
@@ -56,7 +54,7 @@ def _word_rows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None = No
         for first, texts in slices(batch["text"], 4 << 20):
             words, rows = word_hashes(texts, MARKS)
             seeds = run_hashes(words, LEAST_WORDS)
-            passed = np.ones(len(seeds), bool) if bitmap is None else _holds(bitmap, seeds)
+            passed = np.ones(len(seeds), bool) if bitmap is None else may_hold(bitmap, seeds)
             at = np.flatnonzero(passed)
             kept, word_lists, seed_lists = [], [], []
             for n in np.unique(np.searchsorted(rows, at, side="right") - 1):
@@ -71,32 +69,6 @@ def _word_rows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None = No
             )
 
 
-def _places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    size = np.uint64(FILTER_BITS)
-    return (seeds % size).astype(np.int64), ((seeds >> np.uint64(32)) % size).astype(np.int64)
-
-
-def _holds(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    one, two = _places(seeds)
-    return (bitmap[one >> 3] >> (one & 7) & 1 & bitmap[two >> 3] >> (two & 7)).astype(bool)
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of all benchmark word runs. Its size is fixed, whatever the benchmark's."""
-    size = F.lit(FILTER_BITS)
-    place = F.explode(F.array(F.pmod("seed", size), F.pmod(F.shiftrightunsigned("seed", 32), size)))
-    parts = (
-        seeds.select(place.alias("place"))
-        .groupBy(F.floor(F.col("place") / _BITMAP).alias("part"))
-        .agg(F.bitmap_construct_agg(F.pmod("place", F.lit(_BITMAP))).alias("bits"))
-        .collect()
-    )
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, bits in parts:
-        bitmap[part * _BITMAP // 8 : (part + 1) * _BITMAP // 8] = np.frombuffer(bits, np.uint8)
-    return bitmap
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.5) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id, item_id, item_words, covered_words, coverage``.
 
@@ -112,7 +84,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_coverag
     benchmark.select("item_id", "text").mapInArrow(_word_rows, f"key {item_type}, {columns}").write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items").withColumnsRenamed({"key": "item_id", "words": "item"})
     item_seeds = items.select("item_id", "item", F.explode("seeds").alias("seed"))
-    bitmap = spark.sparkContext.broadcast(_seed_filter(item_seeds))
+    bitmap = spark.sparkContext.broadcast(key_filter(item_seeds.select("seed")))
     docs.select("doc_id", "text").mapInArrow(
         lambda batches: _word_rows(batches, bitmap.value), f"key {id_type}, {columns}"
     ).write.parquet(f"{folder}/texts")

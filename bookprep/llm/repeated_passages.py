@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookprep.llm.encoding import slices
+from bookprep.llm.key_filter import keep_likely
 from bookprep.llm.tables import read_documents
 from bookprep.llm.words import prefix_hashes, range_hashes, text_bytes
 from bookprep.session import new_run_dir
@@ -144,8 +145,9 @@ def repeated_spans(docs: DataFrame, length: int, most_pieces: int = MOST_PIECES)
 
     docs.mapInArrow(cut, _PIECE).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
-    again = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    pieces.join(again, "anchor").write.parquet(f"{folder}/candidates")
+    # Stored first, so that the join may split an anchor that very many pieces share.
+    pieces.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(f"{folder}/anchors")
+    pieces.join(spark.read.parquet(f"{folder}/anchors"), "anchor").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     same = ["anchor", "content", "owned", "lead"]
     different = candidates.groupBy(*same).agg(
@@ -160,7 +162,7 @@ def repeated_spans(docs: DataFrame, length: int, most_pieces: int = MOST_PIECES)
         different.join(groups, "anchor").select("anchor", "owned", "lead", "copies", "pieces", "one.*")
         .groupBy("key", "check").agg(F.collect_list(F.struct("anchor", "start", "owned", "lead", "copies", "pieces")).alias("wanted"))
     )
-    texts = docs.join(wanted, ["key", "check"]).withColumn("bytes", F.col("text").cast("binary")).select(
+    texts = keep_likely(docs, "key", wanted.select("key")).join(wanted, ["key", "check"]).withColumn("bytes", F.col("text").cast("binary")).select(
         "key", "check", "bytes", F.inline("wanted")
     )
     # Spark's substring counts a binary value's bytes from one.
