@@ -147,26 +147,43 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, pe
 
 
 def _pairs_between_groups(tiles: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that share a member, are in no common group yet and may link."""
+    """Pairs of nodes that share a member, are in no common group yet and may link.
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            rows = rows.sort_by("size")
-            node, group, size = (rows[name].to_numpy() for name in ("node", "component", "size"))
-            bits = _words(rows["bits"])
-            for i in range(0, len(node), _BLOCK):
-                one = slice(i, i + _BLOCK)
-                last = int(np.searchsorted(size, size[one][-1] * 100 // percent, side="right"))
-                for j in range(i, last, _BLOCK):
-                    two = slice(j, min(j + _BLOCK, last))
-                    apart = group[one, None] != group[None, two]
-                    if not apart.any():
-                        continue
-                    x, y = np.nonzero(apart & may_link(bits[one, None], bits[None, two], size[one, None], size[None, two], percent))
-                    a, b = node[one][x], node[two][y]
-                    yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+    Tiles with the same least group are handled by one task, which gives out a pair once.
+    """
+
+    def compare(rows: pa.Table) -> Iterator[np.ndarray]:
+        rows = rows.sort_by("size")
+        node, group, size, place = (rows[name].to_numpy() for name in ("node", "component", "size", "place"))
+        bits, rest = _words(rows["bits"]), size - place
+        for i in range(0, len(node), _BLOCK):
+            one = slice(i, i + _BLOCK)
+            last = int(np.searchsorted(size, size[one][-1] * 100 // percent, side="right"))
+            for j in range(i, last, _BLOCK):
+                two = slice(j, min(j + _BLOCK, last))
+                # At the first common member, all others come later in both sets.
+                total = size[one, None] + size[None, two]
+                near = (100 + percent) * np.minimum(rest[one, None], rest[None, two]) >= percent * total
+                x, y = np.nonzero(near & (group[one, None] != group[None, two]))
+                x, y = x + i, y + j
+                keep = may_link(bits[x], bits[y], size[x], size[y], percent)
+                pair = np.stack([node[x[keep]], node[y[keep]]], axis=1)
+                yield np.sort(pair, axis=1)
 
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
+        low, given = None, np.zeros((0, 2), np.int64)
+
+        def new(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            nonlocal low, given
+            if rows["low"][0] != low:
+                low, given = rows["low"][0], given[:0]
+            for found in compare(rows):
+                if len(found):
+                    both, first = np.unique(np.concatenate([given, found]), axis=0, return_index=True)
+                    more, given = both[first >= len(given)], both
+                    yield pa.record_batch([pa.array(more[:, 0]), pa.array(more[:, 1])], ["a", "b"])
+
         for batch in batches:
             table = pa.Table.from_batches([batch])
             token = table["token"].to_numpy()
@@ -174,13 +191,13 @@ def _pairs_between_groups(tiles: DataFrame, percent: int) -> DataFrame:
             for first, end in zip(cuts, cuts[1:], strict=False):
                 part = table.slice(first, end - first)
                 if held and held[-1]["token"][0] != part["token"][0]:
-                    yield from compare(pa.concat_tables(held))
+                    yield from new(pa.concat_tables(held))
                     held = []
                 held.append(part)
         if held:
-            yield from compare(pa.concat_tables(held))
+            yield from new(pa.concat_tables(held))
 
-    return tiles.repartition("token").sortWithinPartitions("token").mapInArrow(pairs, "a long, b long").distinct()
+    return tiles.repartition("low").sortWithinPartitions("low", "token").mapInArrow(pairs, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -202,18 +219,22 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
         F.min("key").alias("key"), F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("firsts").alias("firsts")
     ).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
-    members = nodes.select(F.explode("firsts").alias("token"), "node", "size")
+    members = nodes.select("node", "size", F.posexplode("firsts").alias("place", "token"))
     members.groupBy("token").count().where("count > 1").select("token").write.parquet(f"{folder}/tokens")
     members.join(spark.read.parquet(f"{folder}/tokens"), "token").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
     # First, each tile's nodes are compared with its least node: that joins most groups of copies.
-    band = F.floor(F.log("size") / F.lit(float(np.log(100 / percent)))).alias("band")
-    least = shared.groupBy("token", band).agg(F.min("node").alias("a"))
+    # Bands of sizes overlap by half, so that nearly equal sizes always meet.
+    level = F.log("size") / F.lit(float(np.log(100 / percent)))
+    early = F.lit(100 + percent) * (F.col("size") - F.col("place")) >= F.lit(2 * percent) * F.col("size")
+    banded = shared.where(early).withColumn("band", F.explode(F.array(2 * F.floor(level), 2 * F.floor(level + 0.5) + 1)))
+    least = banded.groupBy("token", "band").agg(F.min("node").alias("least"))
     least.write.parquet(f"{folder}/least")
     stars = (
-        shared.select("token", band, F.col("node").alias("b")).join(spark.read.parquet(f"{folder}/least"), ["token", "band"])
-        .where("a <> b").select("a", "b").distinct()
+        banded.join(spark.read.parquet(f"{folder}/least"), ["token", "band"])
+        .where(F.col("node") != F.col("least"))
+        .select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     )
     links = F.arrow_udf(
         lambda one, two, m, n: pa.array(may_link(_words(one), _words(two), m.to_numpy(), n.to_numpy(), percent)), "boolean"
@@ -230,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
         shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    tiles = placed.join(open_tokens.select("token"), "token").join(nodes.select("node", "bits"), "node")
+    tiles = placed.join(open_tokens.select("token", "low"), "token").join(nodes.select("node", "bits"), "node")
     _pairs_between_groups(tiles, percent).write.parquet(f"{folder}/rest")
     _verify(spark.read.parquet(f"{folder}/rest"), nodes, keyed, length, percent).write.parquet(f"{folder}/links/round=1")
     groups = connected_components(first_links.unionAll(spark.read.parquet(f"{folder}/links/round=1")))
