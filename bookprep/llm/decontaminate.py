@@ -113,6 +113,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_coverag
     return texts.select(F.col("key").alias("doc_id"), "same").join(covered, "same").drop("same")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.5) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns."""
+    key = F.xxhash64("doc_id", "text")
+    found = find_benchmark_passages(docs.select(key.alias("doc_id"), "text"), benchmark, least_coverage)
+    whole = docs.select(key.alias("key"), F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    return whole.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents that hold a passage of the benchmark, with the passage's item."""
     return find_benchmark_passages(read_documents(spark, folder), read_benchmark(spark, folder))

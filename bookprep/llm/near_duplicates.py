@@ -200,18 +200,10 @@ def _pairs_between_groups(tiles: DataFrame, percent: int) -> DataFrame:
     return tiles.repartition("low").sortWithinPartitions("low", "token").mapInArrow(pairs, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents that are linked, directly or through others, by similar sets of word runs.
-
-    Words lie between white space and are compared without A-Z's case. Two documents link when
-    their sets of ``length``-word runs have a Jaccard similarity of ``percent`` or more. A text
-    of fewer words has one run; one without words, or NULL, links with nothing. Returns
-    ``doc_id, n_shingles, component_id`` (the least ``doc_id`` of the group) per row. A missing
-    ``doc_id`` names a group only if no other is there; rows without words keep their own.
-    """
-    spark = docs.sparkSession
+def _grouped(keyed: DataFrame, length: int, percent: int) -> DataFrame:
+    """``key, doc_id, size, component`` for each row of ``key, doc_id, text``."""
+    spark = keyed.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     _describe(keyed, length, percent).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     # Equal sets are one node from here on.
@@ -257,7 +249,19 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
     groups = connected_components(first_links.unionAll(spark.read.parquet(f"{folder}/links/round=1")))
 
     rows = sets.select("key", "size", "node").distinct().join(keyed.select("doc_id", "key"), "key").join(groups, "node", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "node"))
+    return rows.select("key", "doc_id", "size", F.coalesce("component", "node").alias("component"))
+
+
+def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents that are linked, directly or through others, by similar sets of word runs.
+
+    Words lie between white space and are compared without A-Z's case. Two documents link when
+    their sets of ``length``-word runs have a Jaccard similarity of ``percent`` or more. A text
+    of fewer words has one run; one without words, or NULL, links with nothing. Returns
+    ``doc_id, n_shingles, component_id`` (the least ``doc_id`` of the group) per row. A missing
+    ``doc_id`` names a group only if no other is there; rows without words keep their own.
+    """
+    rows = _grouped(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text"), length, percent)
     names = rows.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(names, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
@@ -265,6 +269,21 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
     )
 
 
+def drop_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of near duplicates, the one with the least ``doc_id``.
+
+    All columns stay. Documents without words are no duplicates of each other; rows equal in
+    ``doc_id`` and text are one document.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    rows = _grouped(docs.select("doc_id", key, "text"), length, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"]
+    kept = rows.where("size > 0").groupBy("component").agg(first.alias("key")).select("key")
+    kept = kept.unionAll(rows.where("size = 0").select("key")).distinct()
+    whole = docs.select(key, F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    return whole.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word runs have a similarity of 0.85 or more."""
     return near_duplicate_groups(read_documents(spark, folder), length=4, percent=85)

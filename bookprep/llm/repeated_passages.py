@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookprep.llm.encoding import slices
@@ -255,6 +255,27 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, most_pieces: in
     return keyed.join(by_text, ["key", "check"], "left").select("row", kept("text", "spans").alias("out")).select("row.*", "out.*")
 
 
+def cut_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
+    """The documents without their repeated passages, in the same columns.
+
+    A character that is cut in part goes as a whole. A column ``n_chars`` follows the new text.
+    Texts without a repeat, NULL ones too, stay as they are.
+    """
+    left = remove_repeated_passages(docs, length)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(_decode("kept"))
+    changed = left.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        changed = changed.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text").cast(kind)))
+    return changed.select(*(F.col(f"`{name}`") for name in docs.columns))
+
+
+def _decode(column: str) -> Column:
+    return F.arrow_udf(
+        lambda values: pa.array([value.decode("utf-8", "ignore") for value in values.to_pylist()], pa.string()), "string"
+    )(column)
+
+
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What removing all repeated strings of 400 bytes leaves of each document."""
     left = remove_repeated_passages(read_documents(spark, folder).select("doc_id", "text"))

@@ -128,6 +128,12 @@ def score_quality(docs: DataFrame, model: NeighbourModel, name: str = "score") -
     return docs.withColumn(name, F.arrow_udf(score, "double")("text"))
 
 
+def keep_good(docs: DataFrame, model: NeighbourModel, least: float = 0.3) -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns."""
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    return score_quality(docs.select("text", row), model).where(F.col("score") >= least).select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents, learning from four fifths of the labels.
 
