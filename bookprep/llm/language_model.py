@@ -96,7 +96,7 @@ def _write_blocks(docs: DataFrame, parts: int, folder: str) -> None:
                 yield rows(np.array([-2]), None, None, None, None, *sums)
 
     schema = "role int, words binary, contexts binary, counted binary, aside binary"
-    docs.mapInArrow(blocks, f"block long, part int, doc_id {kind.simpleString()}, {schema}").write.parquet(f"{folder}/blocks")
+    docs.mapInArrow(blocks, f"block long, part int, doc_id {kind.simpleString()}, {schema}").write.option("compression", "zstd").parquet(f"{folder}/blocks")
 
 
 def _sum_contexts(blocks: DataFrame) -> np.ndarray:
@@ -195,7 +195,7 @@ def score_texts(docs: DataFrame, held_out: Column, aside: Column) -> DataFrame:
     asked = blocks.where("part >= 0").select("block", "part", "words", "contexts", "counted", "aside")
     asked.repartitionById(parts, F.col("part")).mapInArrow(
         _answers(seen[0]), "block long, part int, totals binary, words binary"
-    ).write.parquet(f"{folder}/answers")
+    ).write.option("compression", "zstd").parquet(f"{folder}/answers")
     answers = spark.read.parquet(f"{folder}/answers")
     rows = answers.where("block = -1").select("totals").collect()
     sums = np.sum([np.frombuffer(r.totals, "<i8") for r in rows] + [np.zeros(3 + BUCKETS * (200 * _MOST + 1), np.int64)], axis=0)

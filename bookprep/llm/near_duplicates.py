@@ -24,8 +24,11 @@ from bookprep.session import new_run_dir
 
 #: Counters that tell common from rare word runs. Their number doesn't depend on the corpus.
 COUNTERS = 1 << 20
-#: Bits of a set's bitmap.
+#: Bits of a set's bitmap, and of the second one that larger sets have.
 BITS = 512
+WIDE_BITS = 16_384
+#: Members from which on a set has the second bitmap.
+WIDE_FROM = 1000
 _BLOCK = 512
 
 
@@ -41,10 +44,10 @@ def word_run_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
             yield scramble(run_hashes(words[first:end], end - first) + np.uint64(end - first)) if end > first else runs[:0]
 
 
-def bitmap(members: np.ndarray) -> np.ndarray:
+def bitmap(members: np.ndarray, size: int = BITS) -> np.ndarray:
     """One bit per group of members: whether their number is odd. Two sets differ in at least as
     many members as their bitmaps differ in bits."""
-    odd = np.bincount((members % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    odd = np.bincount((members % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
@@ -94,23 +97,24 @@ def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"], 4 << 20):
-                sizes, nodes, maps, firsts = [], [], [], []
+                sizes, nodes, maps, wide, firsts = [], [], [], [], []
                 for members in word_run_sets(texts, length):
                     size = len(members)
                     sizes.append(size)
                     nodes.append(int(scramble(members * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64).view(np.int64)))
                     maps.append(bitmap(members).tobytes())
+                    wide.append(bitmap(members, WIDE_BITS).tobytes() if size >= WIDE_FROM else b"")
                     # A partner shares at least percent / 100 of the members, so one of these.
                     keep = size + percent * -size // 100 + 1 if size else 0
                     rank = np.lexsort((members, common.value[(members % np.uint64(COUNTERS)).astype(np.int64)]))
                     firsts.append(members[rank[:keep]].view(np.int64))
                 yield pa.record_batch(
                     [batch["key"].slice(first, len(texts)), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                     pa.array(maps, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                    ["key", "size", "node", "bits", "firsts"],
+                     pa.array(maps, pa.binary()), pa.array(wide, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                    ["key", "size", "node", "bits", "wide", "firsts"],
                 )
 
-    return docs.select("key", "text").mapInArrow(describe, "key long, size long, node long, bits binary, firsts array<long>")
+    return docs.select("key", "text").mapInArrow(describe, "key long, size long, node long, bits binary, wide binary, firsts array<long>")
 
 
 def _words(column: pa.Array) -> np.ndarray:
@@ -119,7 +123,23 @@ def _words(column: pa.Array) -> np.ndarray:
 
 def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose sets are alike, by exact intersection."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key"), "node")
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "word-run-sets")
+
+    def may_be(one: pa.Array, two: pa.Array, size_one: pa.Array, size_two: pa.Array) -> pa.Array:
+        out = []
+        for x, y, m, n in zip(one.to_pylist(), two.to_pylist(), size_one.to_pylist(), size_two.to_pylist(), strict=True):
+            out.append(not x or not y or bool(may_link(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), m, n, percent)))
+        return pa.array(out, pa.bool_())
+
+    described = [nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("wide").alias(f"wide_{x}")) for x in "ab"]
+    pairs.join(described[0], "a").join(described[1], "b").where(
+        F.arrow_udf(may_be, "boolean")("wide_a", "wide_b", "size_a", "size_b")
+    ).select("a", "b").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(
+        nodes.select("node", "key"), "node"
+    ).write.parquet(f"{folder}/wanted")
+    wanted = spark.read.parquet(f"{folder}/wanted")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,9 +157,8 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, pe
         return pa.array(out, pa.bool_())
 
     texts = keep_likely(docs, "key", wanted.select("key")).join(wanted, "key").dropDuplicates(["node"]).select("node", "text")
-    folder = new_run_dir(docs.sparkSession, "word-run-sets")
-    texts.mapInArrow(members, "node long, members binary").write.parquet(folder)
-    sets = docs.sparkSession.read.parquet(folder)
+    texts.mapInArrow(members, "node long, members binary").write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("one")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("members").alias("two")), "b"
     )
@@ -208,7 +227,7 @@ def _grouped(keyed: DataFrame, length: int, percent: int) -> DataFrame:
     sets = spark.read.parquet(f"{folder}/sets")
     # Equal sets are one node from here on.
     sets.where("size > 0").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("firsts").alias("firsts")
+        F.min("key").alias("key"), F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("wide").alias("wide"), F.first("firsts").alias("firsts")
     ).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
     members = nodes.select("node", "size", F.posexplode("firsts").alias("place", "token"))
