@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from bookprep.operators.schema import quoted, row_counts
-from bookprep.operators.skew import salted_join
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
@@ -114,19 +113,11 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column
     )
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key under ``order_by`` (a window). Prefer :func:`keep_one_per_key`
-    when the choice can be phrased as a maximum, since it tolerates skewed keys better."""
-    w = Window.partitionBy(*[quoted(k) for k in keys]).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
 def upsert_by_key(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Rows of ``updates`` replace the table's rows with the same key; new keys are added.
     Table rows are deduplicated exactly first. Applying the same updates twice gives the same
-    result. The anti join is salted by a hash of the whole table row, so a key repeated by a
-    large share of the table's rows is checked by many tasks."""
+    result."""
     rows = dedup_exact(table)
     keys = updates.select(quoted(key)).distinct()
-    kept = salted_join(rows, keys, on=[key], spread_by=[quoted(c) for c in table.columns], how="left_anti")
+    kept = rows.join(keys, on=key, how="left_anti").select(*[quoted(c) for c in table.columns])
     return kept.unionByName(updates.select(*[quoted(c) for c in table.columns]))

@@ -42,11 +42,13 @@ def surrogate_ids(
     ranked = hashed.withColumn(rank, F.row_number().over(Window.partitionBy(bucket).orderBy(*order)))
     sizes = hashed.groupBy(bucket).agg(F.count(F.lit(1)).alias(size))
     running = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(bucket, F.coalesce(F.sum(size).over(running), F.lit(0)).alias(offset))
-    numbered = ranked.join(F.broadcast(offsets), on=bucket)
+    at = fresh_name(df, "__at")
+    offsets = sizes.select(F.col(bucket).alias(at), F.coalesce(F.sum(size).over(running), F.lit(0)).alias(offset))
+    # A null-safe join adds no filter to one side, so both sides can share one scan and shuffle.
+    numbered = ranked.join(F.broadcast(offsets), F.col(bucket).eqNullSafe(F.col(at)))
     counter = F.lit(start) + F.col(offset) + F.col(rank) - F.lit(1)
     return numbered.withColumn(name, F.format_string(f"{prefix}%0{width}d", counter)).drop(
-        bucket, rank, offset
+        bucket, rank, offset, at
     )
 
 

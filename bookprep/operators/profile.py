@@ -252,9 +252,13 @@ def correlation_matrix(df: DataFrame, table_name: str, cols: Sequence[str] | Non
         F.regr_sxy("y", "x").alias("sxy"),
         F.regr_syy("y", "x").alias("syy"),
         F.regr_sxx("y", "x").alias("sxx"),
+        *(f(F.when(F.col(other).isNotNull(), F.col(c))).alias(f"{name}_{c}")
+          for c, other in (("x", "y"), ("y", "x")) for name, f in (("low", F.min), ("high", F.max))),
     )
     denom = F.sqrt(F.col("sxx") * F.col("syy"))
-    r = F.when(denom > 0, F.least(F.greatest(F.col("sxy") / denom, F.lit(-1.0)), F.lit(1.0)))
+    # Rounding can leave a constant column a tiny variance, so its extremes decide.
+    varied = (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
+    r = F.when(varied & (denom > 0), F.least(F.greatest(F.col("sxy") / denom, F.lit(-1.0)), F.lit(1.0)))
     first = F.element_at(F.array(*[F.lit(cols[i]) for i, _ in pairs]), F.col("pair") + 1)
     second = F.element_at(F.array(*[F.lit(cols[j]) for _, j in pairs]), F.col("pair") + 1)
     both = F.array(
@@ -290,7 +294,7 @@ def candidate_keys(df: DataFrame, table_name: str) -> DataFrame:
     return stats.select(F.inline(F.array(*entries)))
 
 
-def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ distinct-value estimates per column (relative standard deviation ``rsd``),
     with the exact row count; one pass, fixed memory per column, for tables too large for
     exact distinct counting. Values are sketched in the long form (one sketch per row, keyed by

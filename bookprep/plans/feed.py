@@ -4,6 +4,7 @@ incremental loading, upserts and the merge of the feed's current content."""
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from bookprep.operators import bookings as recipe
 from bookprep.operators import integrate
 from bookprep.session import ensure_checkpoint_dir, new_run_dir
 from bookprep.sources import csv, tables
-from bookprep.sources.partitions import path_exists, replace_rows
+from bookprep.sources.partitions import path_exists
 from bookprep.operators.skew import salted_join
 from bookprep.sources import feed as fd
 
@@ -209,9 +210,11 @@ def upsert_table_in_place(spark: SparkSession, table_path: str, feed_rows: DataF
 
 def upsert_reservation_feed(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Apply the current reservation feed to a reservation table: the table starts as the
-    reservation extract, the feed is merged into it in place, and the table is returned."""
+    reservation extract, the feed is merged into it in place, and the table is returned. A table that is already there is kept
+    and only gets the feed."""
     path = table_path or f"{new_run_dir(spark, 'reservations')}/table"
-    tables.reservations(spark, folder).write.mode("errorifexists").parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        tables.reservations(spark, folder).write.mode("overwrite").parquet(path)
     feed_rows = current_typed(spark, folder, fd.RESERVATION_LAYOUT, lineage=True)
     return upsert_table_in_place(spark, path, feed_rows)
 
@@ -220,74 +223,53 @@ def upsert_reservation_feed(spark: SparkSession, folder: str, table_path: str |
 # Incremental loading of deliveries into current tables.
 
 
-def _replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced: DataFrame, keys: list[str]) -> None:
-    replace_rows(spark, path, new_rows, replaced, keys, "business_date", fd.business_date(F.col("file_name")))
-
-
 def load_feed_run(feed: DataFrame, state_dir: str, max_deliveries: int | None = None) -> int:
     """One run of the incremental load: take up to ``max_deliveries`` unprocessed deliveries in
-    receipt order, make each file's newest delivery its current content in the typed hotel and
-    reservation tables (replacing the file's earlier rows), put malformed lines in the
-    quarantine table, and finally record the deliveries in the delivery log.
+    receipt order, add their rows to the typed hotel and reservation tables and their malformed
+    lines to the quarantine table, and last record them in the delivery log.
 
-    The log is written last: a run stopped before it is simply redone, and every write
-    replaces rows by key, so no delivery is lost or applied twice. Returns the number of
-    deliveries processed (0 when nothing is pending)."""
+    Every run writes to folders of its own and changes nothing that is there. Readers take only
+    rows of logged runs, so a run stopped at any point leaves no trace and is done again.
+    Returns the number of deliveries processed (0 when nothing is pending)."""
     spark = feed.sparkSession
     ensure_checkpoint_dir(spark)
-    log_path = f"{state_dir}/delivery_log"
-    deliveries = feed.select("file_name", "received_at").distinct()
-    done = spark.read.parquet(log_path) if path_exists(spark, log_path) else None
-    pending = deliveries if done is None else deliveries.join(done, on=["file_name", "received_at"], how="left_anti")
-    pending = pending.orderBy("received_at", "file_name")
-    if max_deliveries:
-        pending = pending.limit(max_deliveries)
-    batch = pending.checkpoint()
+    log_path, run = f"{state_dir}/delivery_log", uuid.uuid4().hex
+    keys = ["file_name", "received_at"]
+    deliveries = feed.select(*keys).distinct()
+    if path_exists(spark, log_path):
+        deliveries = deliveries.join(spark.read.parquet(log_path), on=keys, how="left_anti")
+    pending = deliveries.orderBy("received_at", "file_name")
+    batch = (pending.limit(max_deliveries) if max_deliveries else pending).checkpoint()
     processed = batch.count()
     if processed == 0:
         return 0
-    newest = batch.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    if done is not None:
-        loaded = done.groupBy("file_name").agg(F.max("received_at").alias("__loaded"))
-        newest = newest.join(loaded, on="file_name", how="left").where(
-            F.col("__loaded").isNull() | (F.col("received_at") > F.col("__loaded"))
-        ).drop("__loaded")
-    newest = newest.checkpoint()
-    spread = [F.col("line_no")]
     # Only this run's deliveries are parsed, once: their raw rows are picked out first.
-    raw = salted_join(feed, batch, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
-    batch_lines = fd.distinct_feed(raw).checkpoint()
-    current = salted_join(batch_lines, newest, on=["file_name", "received_at"], spread_by=spread, how="left_semi")
+    raw = salted_join(feed, batch, on=keys, spread_by=[F.col("line_no")], how="left_semi")
+    lines = fd.distinct_feed(raw).checkpoint()
     for layout in fd.LAYOUTS:
-        typed = fd.typed_rows(fd.classify(current, layout), layout, with_line=True)
-        # One marker row (line_no NULL) per replaced file of this layout, so the file's date
-        # partition is rewritten even when its new delivery has no well-formed line.
-        markers = newest.where(fd.source_of(F.col("file_name")) == layout.source).select(
-            *[
-                (F.col(c) if c in ("file_name", "received_at") else F.lit(None).cast(t)).alias(c)
-                for c, t in ((f.name, f.dataType) for f in typed.schema.fields)
-            ]
-        )
-        rows = typed.unionByName(markers).withColumn("business_date", fd.business_date(F.col("file_name")))
-        _replace_rows(spark, f"{state_dir}/current_{layout.source}", rows, newest, ["file_name"])
-    bad = fd.quarantine(batch_lines).withColumn("business_date", fd.business_date(F.col("file_name")))
-    _replace_rows(spark, f"{state_dir}/quarantine", bad, batch, ["file_name", "received_at"])
-    batch.write.mode("append").parquet(log_path)
+        typed = fd.typed_rows(fd.classify(lines, layout), layout, with_line=True)
+        typed.write.parquet(f"{state_dir}/loaded_{layout.source}/run={run}")
+    fd.quarantine(lines).write.parquet(f"{state_dir}/quarantine/run={run}")
+    # One file, which appears as a whole.
+    batch.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(log_path)
     return processed
 
 
 def current_feed_tables(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current content of every loaded file: one row per (file_name, line_no) well-formed line
-    with its delivery's receipt time and line text."""
-    frames = []
-    for layout in fd.LAYOUTS:
-        path = f"{state_dir}/current_{layout.source}"
-        if path_exists(spark, path):
-            current = spark.read.parquet(path).where(F.col("line_no").isNotNull())
-            frames.append(current.select("file_name", "line_no", "received_at", "line"))
-    if not frames:
+    of its newest logged delivery, with the receipt time and line text."""
+    if not path_exists(spark, f"{state_dir}/delivery_log"):
         return spark.createDataFrame([], "file_name string, line_no bigint, received_at timestamp, line string")
-    return frames[0].unionByName(frames[1]) if len(frames) == 2 else frames[0]
+    log = spark.read.parquet(f"{state_dir}/delivery_log")
+    newest = log.groupBy("file_name").agg(F.max(F.struct("received_at", "run")).alias("last")).select("file_name", "last.*")
+    frames = [
+        spark.read.parquet(f"{state_dir}/loaded_{layout.source}").select("file_name", "line_no", "received_at", "line", "run")
+        for layout in fd.LAYOUTS
+    ]
+    rows = salted_join(
+        frames[0].unionByName(frames[1]), newest, on=["file_name", "received_at", "run"], spread_by=[F.col("line_no")], how="left_semi"
+    )
+    return rows.select("file_name", "line_no", "received_at", "line")
 
 
 def feed_incremental_load(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:

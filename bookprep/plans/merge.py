@@ -62,8 +62,8 @@ def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Five merged rows for a quick look (not a sample); the limit reaches into both sources."""
-    merged = merged_with_source(spark, folder).drop(SOURCE)
+    """Five rows of the merged table for a quick look (not a sample), with their ids."""
+    merged = merged_with_source(spark, folder, with_ids=True).drop(SOURCE)
     return profile.preview_rows(merged, 5)
 
 

@@ -3,14 +3,12 @@ on the feed's current bookings, feed scoring, and k-means booking segments."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +18,8 @@ from bookprep.functions.numbers import finite_or_null
 from bookprep.operators import bookings as recipe
 from bookprep.plans.feed import current_typed
 from bookprep.plans.merge import SOURCE, merged_with_source
-from bookprep.session import ensure_checkpoint_dir, shared_dir
+from bookprep.session import ensure_checkpoint_dir
 from bookprep.sources import feed as fd
-from bookprep.sources import tables
-from bookprep.sources.partitions import path_exists
 
 NUMERIC_FEATURES = (
     "lead_time",
@@ -37,6 +33,7 @@ NUMERIC_FEATURES = (
 )
 CATEGORICAL_FEATURES = ("market_segment_type", "hotel", "country")
 LABEL = "label"
+VALIDATION = "validation"
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -48,23 +45,26 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def cancellation_pipeline(
-    seed: int = 7, max_iter: int = 20, max_depth: int = 5, subsampling: float = 0.6
-) -> Pipeline:
-    """Index the categories (unseen values get their own index), assemble, and fit gradient
-    boosted trees; each tree sees a random ``subsampling`` share of the training rows
-    (stochastic boosting), which trains faster at the same held-out accuracy."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
-    ]
-    assembler = VectorAssembler(
-        inputCols=[*NUMERIC_FEATURES, *[f"{c}_idx" for c in CATEGORICAL_FEATURES]], outputCol="features"
-    )
-    gbt = GBTClassifier(
-        labelCol=LABEL, featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=256,
-        subsamplingRate=subsampling, seed=seed,
+def cancellation_pipeline(seed: int = 7, max_iter: int = 40, max_depth: int = 5, subsampling: float = 0.6) -> Pipeline:
+    """Replace each category by its share of cancellations, assemble, and fit gradient boosted
+    trees. Any number of categories is one numeric column; values not seen in training get the
+    overall share. Each tree sees a random ``subsampling`` share of the training rows. Boosting
+    ends when rows marked ``validation`` no longer gain, after ``max_iter`` trees at most."""
+    indexed, encoded, numbers = ([f"{c}_{kind}" for c in CATEGORICAL_FEATURES] for kind in ("idx", "share", "number"))
+    # The sum drops the mark that the column came from categories, by which trees would split it.
+    plain = ", ".join(f"{share} + 0D AS {number}" for share, number in zip(encoded, numbers, strict=True))
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep"),
+            TargetEncoder(inputCols=indexed, outputCols=encoded, labelCol=LABEL, targetType="binary", handleInvalid="keep", smoothing=20.0),
+            SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
+            VectorAssembler(inputCols=[*NUMERIC_FEATURES, *numbers], outputCol="features"),
+            GBTClassifier(
+                labelCol=LABEL, featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=64,
+                subsamplingRate=subsampling, validationIndicatorCol=VALIDATION, validationTol=0.001, seed=seed,
+            ),
+        ]
     )
-    return Pipeline(stages=[*indexers, assembler, gbt])
 
 
 def feed_bookings(spark: SparkSession, folder: str, lineage: bool = False) -> DataFrame:
@@ -96,7 +96,9 @@ def area_under_roc(scored: DataFrame) -> float:
 def train_cancellation_model(merged: DataFrame, model_path: str | None = None) -> PipelineModel:
     """Fit the cancellation pipeline on merged bookings and save it when ``model_path`` is given.
     The features are persisted (memory, spilling to disk) for the fit's several passes."""
-    features = _features(merged).persist(StorageLevel.MEMORY_AND_DISK)
+    features = _features(merged)
+    in_validation = F.pmod(F.xxhash64(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES), F.lit(10)) == 0
+    features = features.withColumn(VALIDATION, in_validation).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = cancellation_pipeline().fit(features)
     finally:
@@ -106,55 +108,26 @@ def train_cancellation_model(merged: DataFrame, model_path: str | None = None) -
     return model
 
 
-def _snapshot_model_path(spark: SparkSession, folder: str) -> str:
-    """Model folder for the current contents of the training tables: the key hashes each table's
-    path, size and modification time, so changed inputs never reuse an older model."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in (tables.RESERVATIONS, tables.HOTEL):
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        status = fs.getFileStatus(path)
-        parts.append(f"{status.getPath().toString()}|{fs.getContentSummary(path).getLength()}|{status.getModificationTime()}")
-    key = hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
-    return f"{shared_dir(spark)}/bookprep/models/cancellation-{key}"
-
-
-def trained_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The cancellation model for the current training tables: loaded when one was already
-    trained and saved for exactly these inputs, else trained and saved."""
-    path = _snapshot_model_path(spark, folder)
-    if path_exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
-    return train_cancellation_model(merged_with_source(spark, folder), path)
-
-
 def cancellation_model_eval(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
-    """Train on the merged extract tables, save the model, score the feed's current bookings
-    (never used in training) and report train and test sizes and the test AUC. The model is
-    saved under ``model_dir`` or, by default, under the key of the training tables' contents,
-    where the scoring job finds it."""
-    path = model_dir or _snapshot_model_path(spark, folder)
-    train = merged_with_source(spark, folder)
-    train_cancellation_model(train, path)
-    test = _features(feed_bookings(spark, folder))
-    scored = PipelineModel.load(path).transform(test)
-    auc = area_under_roc(scored)
-    counts = train.agg(F.count(F.lit(1)).alias("train_rows")).select(
-        "train_rows", test.agg(F.count(F.lit(1))).scalar().alias("test_rows")
-    )
-    result = counts.select(
-        F.col("train_rows").cast("long"), F.col("test_rows").cast("long"), F.lit(float(auc)).alias("auc")
-    )
-    return result
+    """Train on the merged extract tables, score the feed's current bookings (never used in
+    training) and report train and test sizes and the test AUC. The model is saved under
+    ``model_dir`` if given, for the scoring job."""
+    train = merged_with_source(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    test = _features(feed_bookings(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = train_cancellation_model(train, model_dir)
+        row = (train.count(), test.count(), float(area_under_roc(model.transform(test))))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return spark.createDataFrame([row], "train_rows bigint, test_rows bigint, auc double")
 
 
-def cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
+def cancellation_scores(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Probability of cancellation for every current feed booking, with its file, receipt time,
-    line number, source and booking id (reservations only), from the model trained on the
-    merged bookings (reused when one was trained on the same table contents)."""
-    model = trained_model(spark, folder)
+    line number, source and booking id (reservations only). The model is the one saved in
+    ``model_dir`` if given, else one trained now on the merged bookings."""
+    model = PipelineModel.load(model_dir) if model_dir else train_cancellation_model(merged_with_source(spark, folder))
     scored = model.transform(_features(feed_bookings(spark, folder, lineage=True)))
     return scored.select(
         *fd.KEYS, SOURCE, "id", "is_canceled",
@@ -165,17 +138,18 @@ def cancellation_scores(spark: SparkSession, folder: str) -> DataFrame:
 def booking_kmeans_segments(spark: SparkSession, folder: str, k: int = 5, seed: int = 11) -> DataFrame:
     """Behavioural groups of merged bookings by k-means over log-scaled lead time, stay length
     and room price (standardised); one row per cluster with its size, centre in original units
-    and cancellation rate. Bookings without a usable lead time, stay or price are left out.
+    and cancellation rate. Bookings without a usable lead time, stay or price form the row whose
+    segment is NULL, so the rows add up to all bookings.
     The input is persisted for the iterations and released once the summary (k rows) is
     checkpointed."""
     merged = merged_with_source(spark, folder)
     nights = F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")
     price = finite_or_null(F.col("avg_price_per_room"))
-    rows = merged.select(
+    bookings = merged.select(
         SOURCE, "is_canceled", F.col("lead_time").alias("lead"), nights.alias("nights"), price.alias("price")
-    ).where(
-        (F.col("lead") >= 0) & (F.col("nights") >= 0) & (F.col("price") >= 0)
     )
+    usable = F.coalesce((F.col("lead") >= 0) & (F.col("nights") >= 0) & (F.col("price") >= 0), F.lit(False))
+    rows = bookings.where(usable)
     logged = rows.withColumns(
         {
             "x_lead": F.log1p("lead"),
@@ -192,7 +166,8 @@ def booking_kmeans_segments(spark: SparkSession, folder: str, k: int = 5, seed:
     )
     logged = logged.persist(StorageLevel.MEMORY_AND_DISK)
     clustered = pipeline.fit(logged).transform(logged)
-    summary = clustered.groupBy("segment").agg(
+    unplaced = bookings.where(~usable).withColumn("segment", F.lit(None).cast("int"))
+    summary = clustered.select("segment", *bookings.columns).unionByName(unplaced).groupBy("segment").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.avg("lead").alias("avg_lead_time"),
         F.avg("nights").alias("avg_nights"),

@@ -367,7 +367,13 @@ def bookings_rollup(spark: SparkSession, folder: str) -> DataFrame:
     merged = merged_with_source(spark, folder)
     out = merged.rollup(SOURCE, "arrival_year", "arrival_month").agg(
         *_cancel_stats(), F.grouping_id().alias("__gid")
+    ).where(F.col("__gid") < 7)
+    # Spark's rollup of an empty table has no total; a plain aggregate always has one.
+    total = merged.agg(*_cancel_stats()).select(
+        *(F.lit(None).cast(out.schema[c].dataType).alias(c) for c in (SOURCE, "arrival_year", "arrival_month")),
+        "bookings", "cancelled", F.lit(7).cast("long").alias("__gid"),
     )
+    out = out.unionByName(total)
     level = (
         F.when(F.col("__gid") == 0, "month").when(F.col("__gid") == 1, "year")
         .when(F.col("__gid") == 3, "source").otherwise("total")

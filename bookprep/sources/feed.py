@@ -69,26 +69,19 @@ def strip_line(line: Column, line_no: Column) -> Column:
     ).otherwise(no_cr)
 
 
-FIELD_SLOTS = max(layout.width for layout in LAYOUTS)
-_SLOT_SCHEMA = ", ".join(f"c{i} string" for i in range(FIELD_SLOTS))
+#: A comma outside double quotes, and the field after it. An open quote reaches to the end.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 
 
 def split_fields(text: Column) -> Column:
-    """The line's fields as a struct ``c0``, ``c1``, ... parsed by Spark's CSV reader: commas
-    inside double quotes do not split, enclosing quotes are removed, text is not trimmed.
-    Slots beyond the line's last field are NULL."""
-    return F.from_csv(text, F.lit(_SLOT_SCHEMA), {"mode": "PERMISSIVE", "quote": '"'})
-
-
-def field_count(text: Column) -> Column:
-    """Number of fields: commas outside double-quoted sections, plus one."""
-    unquoted = F.regexp_replace(text, '"[^"]*"', "")
-    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + F.lit(1)
+    """The line's fields as an array: commas inside double quotes do not split; the text is
+    otherwise kept exactly."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
 
 def field(fields: Column, i: int) -> Column:
-    """Field ``i`` (0-based) as text, NULL when empty."""
-    return F.nullif(fields.getField(f"c{i}"), F.lit(""))
+    """Field ``i`` (0-based) as text without enclosing quotes, NULL when empty or absent."""
+    return F.nullif(F.regexp_replace(F.get(fields, F.lit(i)), r'(?s)\A"(.*)"\z', "$1"), F.lit(""))
 
 
 def _numeric_ok(layout: Layout, fields: Column) -> Column:
@@ -128,14 +121,14 @@ def distinct_feed(feed: DataFrame) -> DataFrame:
     text = strip_line(F.col("line"), F.col("line_no"))
     parsed = feed.select(
         *KEYS, "line", source.alias("source"), text.alias("text")
-    ).withColumns({"fields": split_fields(F.col("text")), "__count": field_count(F.col("text"))})
+    ).withColumn("fields", split_fields(F.col("text")))
     reason = F.lit(None).cast("string")
     for layout in LAYOUTS:
         reason = F.when(
             (F.col("source") == layout.source) & (F.col("line_no") > 1),
-            _reason(layout, F.col("text"), F.col("__count"), F.col("fields")),
+            _reason(layout, F.col("text"), F.size("fields"), F.col("fields")),
         ).otherwise(reason)
-    classified = parsed.withColumn("reason", reason).drop("__count")
+    classified = parsed.withColumn("reason", reason)
     return classified.dropDuplicates(KEYS)
 
 

@@ -79,14 +79,16 @@ def test_cancellation_model_meets_auc(spark, data_dir, tmp_path):
     assert (tmp_path / "model").exists()
 
 
-def test_kmeans_segments_cover_usable_rows(spark, data_dir):
+def test_kmeans_segments_cover_all_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     segments = models.booking_kmeans_segments(spark, folder).collect()
-    assert 1 <= len(segments) <= 5
+    placed = [s for s in segments if s.segment is not None]
+    assert 1 <= len(placed) <= 5
     merged = merge.merged_with_source(spark, folder)
     usable = merged.where(
         (F.col("lead_time") >= 0)
         & ((F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")) >= 0)
         & (finite_or_null(F.col("avg_price_per_room")) >= 0)
     ).count()
-    assert sum(s.bookings for s in segments) == usable
+    assert sum(s.bookings for s in placed) == usable
+    assert sum(s.bookings for s in segments) == merged.count()
