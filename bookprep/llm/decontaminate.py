@@ -51,7 +51,7 @@ def _word_rows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None = No
     """Per text its word hashes and distinct word-run hashes; with a filter, only the runs that
     pass it, and only texts that have any."""
     for batch in batches:
-        for first, texts in slices(batch["text"], 4 << 20):
+        for first, texts in slices(batch["text"], 1 << 20):
             words, rows = word_hashes(texts, MARKS)
             seeds = run_hashes(words, LEAST_WORDS)
             passed = np.ones(len(seeds), bool) if bitmap is None else may_hold(bitmap, seeds)

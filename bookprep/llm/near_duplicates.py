@@ -65,7 +65,7 @@ def _common_runs(docs: DataFrame, length: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for _, texts in slices(batch["text"], 4 << 20):
+            for _, texts in slices(batch["text"], 1 << 20):
                 runs = run_hashes(word_hashes(texts, WHITE)[0], length)
                 counts += np.bincount((runs % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         # One row per 4096 counters keeps rows small, and their sums spread over tasks.
@@ -96,7 +96,7 @@ def _describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch["text"], 4 << 20):
+            for first, texts in slices(batch["text"], 1 << 20):
                 sizes, nodes, maps, wide, firsts = [], [], [], [], []
                 for members in word_run_sets(texts, length):
                     size = len(members)
@@ -143,7 +143,7 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, pe
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch["text"], 4 << 20):
+            for first, texts in slices(batch["text"], 1 << 20):
                 sets = [own.tobytes() for own in word_run_sets(texts, length)]
                 yield pa.record_batch([batch["node"].slice(first, len(texts)), pa.array(sets, pa.binary())], ["node", "members"])
 

@@ -23,7 +23,7 @@ from bookprep.llm.words import prefix_hashes, range_hashes, text_bytes
 from bookprep.session import new_run_dir
 
 #: Bytes of text that are searched for anchors at a time.
-_STEP = 2 << 20
+_STEP = 1 << 20
 #: Pieces that are ordered together, at least; groups with one anchor stay together.
 _TOGETHER = 8_000
 #: Groups of more different pieces than this are counted passage by passage instead.

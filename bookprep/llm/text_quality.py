@@ -98,7 +98,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch["text"], 4 << 20):
+            for first, texts in slices(batch["text"], 1 << 20):
                 rows = [row.tobytes() for row in style_counts(texts)]
                 yield pa.record_batch(
                     [batch["doc_id"].slice(first, len(texts)), batch["label"].slice(first, len(texts)), pa.array(rows, pa.binary())],
@@ -122,7 +122,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, name: str = "score") -
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.score(style_counts(part)) for _, part in slices(texts, 4 << 20)]
+        parts = [shared.value.score(style_counts(part)) for _, part in slices(texts, 1 << 20)]
         return pa.array(np.concatenate([*parts, np.zeros(0)]))
 
     return docs.withColumn(name, F.arrow_udf(score, "double")("text"))

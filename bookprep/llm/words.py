@@ -24,15 +24,17 @@ WHITE[[32, *range(9, 14)]] = True
 MARKS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(
+        np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in (_FACTOR, _INVERSE)
+    )
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers from 0 on of the hash's factor, and of its inverse modulo 2**64."""
-    size = 1 << max(20, int(size - 1).bit_length())
-    return _powers(_FACTOR, size), _powers(_INVERSE, size)
+    """The powers from 0 on of the hash's factor, and of its inverse modulo 2**64. Only the
+    longest tables asked for last are kept."""
+    return _powers(-(-size // (5 << 18)) * (5 << 18))
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
