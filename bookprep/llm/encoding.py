@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from array import array
 from collections.abc import Iterator
@@ -17,6 +18,15 @@ import pyarrow.compute as pc
 _WIDE_SPACE = r"[^\pL\pN\pP\pS] ([^\pL\pN\pP\pS]|$)"
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps Python workers for later tasks, beside
+    the executor's own memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, pa.Array]]:
     """(first row, texts) of runs of rows that hold about ``most_bytes`` at most; a longer text
     stands alone."""
@@ -27,6 +37,7 @@ def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, pa.Array]]:
         end = max(first + 1, int(np.searchsorted(ends, base + most_bytes, side="right")))
         yield first, texts.slice(first, end - first)
         first = end
+    release_memory()
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
