@@ -165,16 +165,19 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, pe
     return both.where(F.arrow_udf(alike, "boolean")("one", "two")).select("a", "b")
 
 
-def _pairs_between_groups(tiles: DataFrame, percent: int) -> DataFrame:
+def _pairs_between_groups(tiles: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of nodes that share a member, are in no common group yet and may link.
 
-    Tiles with the same least group are handled by one task, which gives out a pair once.
+    With ``nearest``, a tile pairs each node only with the most similar smaller one: a number of
+    pairs in proportion to the tile, which joins most of what belongs together. Tiles with the
+    same least group are handled by one task, which gives out a pair once.
     """
 
     def compare(rows: pa.Table) -> Iterator[np.ndarray]:
         rows = rows.sort_by("size")
         node, group, size, place = (rows[name].to_numpy() for name in ("node", "component", "size", "place"))
         bits, rest = _words(rows["bits"]), size - place
+        fewest, partner = np.full(len(node), BITS + 1), np.zeros(len(node), np.int64)
         for i in range(0, len(node), _BLOCK):
             one = slice(i, i + _BLOCK)
             last = int(np.searchsorted(size, size[one][-1] * 100 // percent, side="right"))
@@ -186,8 +189,19 @@ def _pairs_between_groups(tiles: DataFrame, percent: int) -> DataFrame:
                 x, y = np.nonzero(near & (group[one, None] != group[None, two]))
                 x, y = x + i, y + j
                 keep = may_link(bits[x], bits[y], size[x], size[y], percent)
-                pair = np.stack([node[x[keep]], node[y[keep]]], axis=1)
-                yield np.sort(pair, axis=1)
+                x, y = x[keep], y[keep]
+                if not nearest:
+                    yield np.sort(np.stack([node[x], node[y]], axis=1), axis=1)
+                    continue
+                x, y = x[x < y], y[x < y]
+                differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64)
+                order = np.lexsort((differ, y))
+                x, y, differ = x[order], y[order], differ[order]
+                first = np.flatnonzero(np.r_[True, y[1:] != y[:-1]][: len(y)])
+                first = first[differ[first] < fewest[y[first]]]
+                fewest[y[first]], partner[y[first]] = differ[first], x[first]
+        found = np.flatnonzero(fewest <= BITS)
+        yield np.sort(np.stack([node[partner[found]], node[found]], axis=1), axis=1)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
@@ -247,25 +261,26 @@ def _grouped(keyed: DataFrame, length: int, percent: int) -> DataFrame:
         .where(F.col("node") != F.col("least"))
         .select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
     )
-    links = F.arrow_udf(
+    similar = F.arrow_udf(
         lambda one, two, m, n: pa.array(may_link(_words(one), _words(two), m.to_numpy(), n.to_numpy(), percent)), "boolean"
     )
     described = [nodes.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab"]
-    likely = stars.join(described[0], "a").join(described[1], "b").where(links("bits_a", "bits_b", "size_a", "size_b"))
+    likely = stars.join(described[0], "a").join(described[1], "b").where(similar("bits_a", "bits_b", "size_a", "size_b"))
     likely.select("a", "b").write.parquet(f"{folder}/likely")
     _verify(spark.read.parquet(f"{folder}/likely"), nodes, keyed, length, percent).write.parquet(f"{folder}/links/round=0")
 
-    # Then nodes that share a member but no group yet are compared with each other.
-    first_links = spark.read.parquet(f"{folder}/links/round=0")
-    groups = connected_components(first_links)
-    placed = (
-        shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
-    open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    tiles = placed.join(open_tokens.select("token", "low"), "token").join(nodes.select("node", "bits"), "node")
-    _pairs_between_groups(tiles, percent).write.parquet(f"{folder}/rest")
-    _verify(spark.read.parquet(f"{folder}/rest"), nodes, keyed, length, percent).write.parquet(f"{folder}/links/round=1")
-    groups = connected_components(first_links.unionAll(spark.read.parquet(f"{folder}/links/round=1")))
+    # Then nodes that share a member but no group yet are compared with each other: first with
+    # the most similar one, so that few pairs are left for the comparison of all.
+    links = spark.read.parquet(f"{folder}/links/round=0")
+    for number, nearest in enumerate((True, False), 1):
+        placed = shared.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        tiles = placed.join(open_tokens.select("token", "low"), "token").join(nodes.select("node", "bits"), "node")
+        _pairs_between_groups(tiles, percent, nearest).write.parquet(f"{folder}/pairs/{number}")
+        pairs = spark.read.parquet(f"{folder}/pairs/{number}")
+        _verify(pairs, nodes, keyed, length, percent).write.parquet(f"{folder}/links/round={number}")
+        links = links.unionAll(spark.read.parquet(f"{folder}/links/round={number}"))
+    groups = connected_components(links)
 
     rows = sets.select("key", "size", "node").distinct().join(keyed.select("doc_id", "key"), "key").join(groups, "node", "left")
     return rows.select("key", "doc_id", "size", F.coalesce("component", "node").alias("component"))
