@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bookprep.functions.dates import hours_since_utc_midnight, utc_date
 from bookprep.operators import bookings as recipe
 from bookprep.operators import integrate
-from bookprep.session import ensure_checkpoint_dir, new_run_dir
+from bookprep.session import ensure_checkpoint_dir, job_dir, new_run_dir
 from bookprep.sources import csv, tables
 from bookprep.sources.partitions import path_exists
 from bookprep.operators.skew import salted_join
@@ -178,7 +178,7 @@ def merge_current_feed(spark: SparkSession, folder: str, output_dir: str | None
     merged = merge_feed(
         current_typed(spark, folder, fd.RESERVATION_LAYOUT), current_typed(spark, folder, fd.HOTEL_LAYOUT)
     ).checkpoint()
-    out = output_dir or new_run_dir(spark, "merge_current_feed")
+    out = output_dir or job_dir(spark, "merge_current_feed", folder)
     csv.csv_export(merged, f"{out}/merged_feed_bookings")
     return merged
 

@@ -96,7 +96,9 @@ def validate_merged_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs of every merged column, separately for rows from each source."""
-    merged = merged_with_source(spark, folder, with_ids=True)
+    # Generated ids are never NULL, so any text stands for them here.
+    generated = F.when(F.col(SOURCE) == recipe.HOTEL_SOURCE, F.lit("")).otherwise(F.col("id"))
+    merged = merged_with_source(spark, folder).withColumn("id", generated)
     return profile.null_counts(
         merged, SOURCE, [recipe.RESERVATIONS_SOURCE, recipe.HOTEL_SOURCE], recipe.MERGED_COLUMNS
     )

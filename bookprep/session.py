@@ -40,3 +40,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job that writes outputs."""
     return f"{shared_dir(spark)}/bookprep/{name}-{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a job keeps its output for one input folder: the same for every run,
+    so that a later run replaces the output of an earlier one."""
+    return f"{shared_dir(spark)}/bookprep/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip('/')).hex}"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from bookprep.plans import feed, guests, merge, profiling, quality, reports
+from bookprep.plans import feed, guests, history, merge, profiling, quality, reports, stays
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -50,6 +50,9 @@ CASES = [
     (feed.redelivered_file_changes, feed.REDELIVERED_FILE_CHANGES_SQL),
     (feed.feed_delivery_lag, feed.FEED_DELIVERY_LAG_SQL),
     (reports.cancellation_by_hotel, reports.CANCELLATION_BY_HOTEL_SQL),
+    (stays.nightly_occupancy, stays.NIGHTLY_OCCUPANCY_SQL),
+    (stays.guest_double_bookings, stays.GUEST_DOUBLE_BOOKINGS_SQL),
+    (history.reservation_history, history.RESERVATION_HISTORY_SQL),
 ]
 
 
