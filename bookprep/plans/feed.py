@@ -117,8 +117,9 @@ FROM f WHERE (epoch_us(first_received_at) - epoch_us(CAST(business_date AS TIMES
 
 def redelivered_file_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For files delivered more than once, the line numbers whose text differs between the first
-    and the latest delivery, including lines only one of them has."""
-    lines = _lines(spark, folder).select("file_name", "received_at", "line_no", "text")
+    and the latest delivery, including lines only one of them has. A byte-order mark that comes
+    or goes is a change; a carriage return at the end of a line is none."""
+    lines = _lines(spark, folder).select("file_name", "received_at", "line_no", fd.strip_return(F.col("line")).alias("text"))
     spans = lines.groupBy("file_name").agg(
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("latest_received_at"),
@@ -143,11 +144,9 @@ WITH l AS (
   SELECT DISTINCT file_name, received_at, line_no,
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
   FROM booking_feed),
-l2 AS (SELECT file_name, received_at, line_no,
-              CASE WHEN line_no = 1 AND starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END AS text FROM l),
-s AS (SELECT file_name, min(received_at) AS f, max(received_at) AS t FROM l2 GROUP BY file_name HAVING min(received_at) < max(received_at)),
-a AS (SELECT l2.file_name, line_no, text FROM l2 JOIN s ON l2.file_name = s.file_name AND l2.received_at = s.f),
-b AS (SELECT l2.file_name, line_no, text FROM l2 JOIN s ON l2.file_name = s.file_name AND l2.received_at = s.t)
+s AS (SELECT file_name, min(received_at) AS f, max(received_at) AS t FROM l GROUP BY file_name HAVING min(received_at) < max(received_at)),
+a AS (SELECT l.file_name, line_no, text FROM l JOIN s ON l.file_name = s.file_name AND l.received_at = s.f),
+b AS (SELECT l.file_name, line_no, text FROM l JOIN s ON l.file_name = s.file_name AND l.received_at = s.t)
 SELECT coalesce(a.file_name, b.file_name) AS file_name, coalesce(a.line_no, b.line_no) AS line_no,
        s.f AS first_received_at, s.t AS latest_received_at, a.text AS first_line, b.text AS latest_line
 FROM a FULL OUTER JOIN b ON a.file_name = b.file_name AND a.line_no = b.line_no

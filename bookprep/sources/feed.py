@@ -60,10 +60,15 @@ def business_date(file_name: Column) -> Column:
     return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
 
 
+def strip_return(line: Column) -> Column:
+    """Line text with one trailing carriage return removed."""
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
 def strip_line(line: Column, line_no: Column) -> Column:
     """Line text with one trailing carriage return removed, and a leading byte-order mark
     removed from line 1 (the header)."""
-    no_cr = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    no_cr = strip_return(line)
     return F.when(
         (line_no == 1) & no_cr.startswith(BYTE_ORDER_MARK), F.substring(no_cr, 2, 1 << 30)
     ).otherwise(no_cr)

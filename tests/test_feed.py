@@ -111,3 +111,18 @@ def test_empty_redelivery_in_stream(spark, tmp_path):
     feed_df.where("received_at > '2018-01-05'").coalesce(1).write.parquet(str(landing / "booking_feed-001.parquet"))
     fs.run_feed_stream(fs.read_feed_stream(spark, str(landing)), state)
     assert sum(r.bookings for r in fs.current_cancellations(spark, state).collect()) == 1
+
+
+def test_a_byte_order_mark_that_appears_is_a_change(spark, tmp_path):
+    from datetime import datetime
+
+    from bookprep.plans import feed
+
+    # Made up for the test: the second delivery adds a byte-order mark and carriage returns.
+    name, first, second = "hotel-booking-2024-01-01-000001.csv", datetime(2024, 1, 2), datetime(2024, 1, 3)
+    rows = [(name, 1, first, "a,b"), (name, 2, first, "1,2"), (name, 1, second, "﻿a,b\r"), (name, 2, second, "1,2\r")]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, received_at timestamp, line string").write.parquet(
+        f"{tmp_path}/booking_feed.parquet"
+    )
+    changes = feed.redelivered_file_changes(spark, str(tmp_path)).collect()
+    assert [(row.line_no, row.first_line, row.latest_line) for row in changes] == [(1, "a,b", "﻿a,b")]
