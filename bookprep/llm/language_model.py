@@ -1,12 +1,11 @@
 """Score texts with a word model learned from the corpus itself.
 
-Deleted interpolation: a word's maximum-likelihood estimate after a context is mixed with its
-smoothed share of all words. The context is the last letter of the word before. How much it
-counts depends on how often the context was seen, and is learned by expectation-maximisation on
-the held-out counts of training documents set aside.
+Deleted interpolation: a word's maximum-likelihood estimate after the word before is mixed with
+its smoothed share of all words. How much the word before counts depends on how often it was
+seen, and is learned by expectation-maximisation on training documents set aside.
 
-Counts travel in blocks: every block of documents asks once for each of its words after each
-context, and tasks that each own a part of all words answer.
+Counts travel in blocks: every block of documents asks once for each of its words and pairs of
+words, and tasks that each own a part of all words and pairs answer.
 """
 
 from __future__ import annotations
@@ -19,149 +18,166 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookprep.llm.encoding import slices
+from bookprep.llm.encoding import release_memory, slices
 from bookprep.llm.tables import read_documents
-from bookprep.llm.words import LOWER, WHITE, text_bytes, word_hashes
+from bookprep.llm.words import run_hashes, word_hashes
 from bookprep.session import new_run_dir
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 8 << 20
-#: The hash of the token that ends every text.
+BLOCK_BYTES = 4 << 20
+#: The hash of the token that ends every text. It also stands before every text's first word.
 END = np.uint64(1)
-#: Contexts: the last byte of the word before, 0 at the beginning of a text.
-CONTEXTS = 256
-#: Groups of contexts by how often they were seen, in powers of four.
+#: Groups of words before by how often they were seen, in powers of four.
 BUCKETS = 32
 # Ratios of the two estimates are counted in steps of a hundredth of a power of ten, up to this power.
 _MOST = 20
+_STEPS = 200 * _MOST + 1
 
 
-def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens' hashes, their contexts, and the number of tokens of each text. Tokens are the
-    words, with A-Z in lower case, and an end."""
+def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens' hashes, and the number of tokens of each text. Tokens are the words, with A-Z
+    in lower case, and an end."""
     words, rows = word_hashes(texts)
-    data, starts = text_bytes(texts)
-    inside = ~WHITE[data]
-    last = inside & np.r_[~inside[1:], True][: len(inside)]
-    last[starts[1:][starts[1:] > starts[:-1]] - 1] |= inside[starts[1:][starts[1:] > starts[:-1]] - 1]
-    letters = LOWER[data[last]]
-    tokens, after = np.insert(words, rows[1:], END), np.insert(letters, rows[1:], 0)
-    # The end of a text leaves the context 0 to the next one's first token.
-    return tokens, np.r_[np.uint8(0), after[:-1]][: len(after)], np.diff(rows) + 1
+    return np.insert(words, rows[1:], END), np.diff(rows) + 1
 
 
-def _write_blocks(docs: DataFrame, parts: int, folder: str) -> None:
-    """Store each document as places in its block's list of words after contexts.
+def pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers; bytes of the same place stand together."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
 
-    A row is a document (``part`` -1), a part of the list with its counts, or the block's counts
-    of contexts (``part`` -2).
-    """
+
+def unpack(value: bytes, dtype: str) -> np.ndarray:
+    raw = pa.Codec("zstd").decompress(value[8:], int.from_bytes(value[:8], "little"), asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
+def _places(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order of their parts, then of their values, and each hash's place."""
+    distinct, own = np.unique(hashes, return_inverse=True)
+    order = np.argsort(distinct % np.uint64(parts), kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], place[own]
+
+
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token with the one before."""
+    return run_hashes(np.r_[END, tokens], 2)
+
+
+def _tokens(words: bytes, places: bytes) -> np.ndarray:
+    """The hashes of a stored block's tokens."""
+    return np.cumsum(unpack(words, "<u8"), dtype=np.uint64)[unpack(places, "<u4")]
+
+
+def _write_blocks(docs: DataFrame, folder: str) -> None:
+    """Store blocks of documents of one role: their tokens as places in the block's list of
+    words, which holds the steps from one hash to the next."""
     kind = docs.schema["doc_id"].dataType
-    names = ["block", "part", "doc_id", "role", "words", "contexts", "counted", "aside"]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 24
-
-        def rows(part: np.ndarray, ids: pa.Array | None, role: pa.Array | None, *values: list[bytes] | None) -> pa.RecordBatch:
-            size, id_type = len(part), batch["doc_id"].type
-            columns = [pa.array(np.full(size, block)), pa.array(part.astype(np.int32)), ids if ids is not None else pa.nulls(size, id_type)]
-            columns.append(role if role is not None else pa.nulls(size, pa.int32()))
-            columns += [pa.array(value, pa.binary()) if value is not None else pa.nulls(size, pa.binary()) for value in values]
-            return pa.record_batch(columns, names)
-
         for batch in batches:
-            for first, texts in slices(batch["text"], BLOCK_BYTES):
-                block += 1
-                tokens, contexts, lengths = text_tokens(texts)
-                role = batch["role"].slice(first, len(texts))
-                by_role = np.repeat(role.to_numpy(), lengths)
-                # The list is in order of the parts, then of the words and contexts.
-                distinct, word = np.unique(tokens, return_inverse=True)
-                order = np.argsort(np.argsort(distinct % np.uint64(parts), kind="stable"), kind="stable")
-                pairs, own = np.unique(order[word] * CONTEXTS + contexts, return_inverse=True)
-                place = np.empty(len(distinct), np.int64)
-                place[order] = np.arange(len(distinct))
-                words, after = distinct[place[pairs // CONTEXTS]], (pairs % CONTEXTS).astype(np.uint8)
-                counts = [np.bincount(own[by_role == n], minlength=len(pairs)).astype("<u4") for n in (0, 1)]
-                cuts = np.cumsum(lengths) - lengths
-                own = own.astype("<u4")
-                yield rows(
-                    np.full(len(texts), -1), batch["doc_id"].slice(first, len(texts)), role,
-                    [own[a : a + n].tobytes() for a, n in zip(cuts, lengths, strict=True)], None, None, None,
-                )
-                ends = np.searchsorted(words % np.uint64(parts), np.arange(parts + 1, dtype=np.uint64))
-                lists = ([x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)] for x in (words, after, *counts))
-                yield rows(np.arange(parts), None, None, *lists)
-                sums = [[np.bincount(after, x, CONTEXTS).astype("<i8").tobytes()] for x in counts]
-                yield rows(np.array([-2]), None, None, None, None, *sums)
+            for role in (0, 1, 2):
+                own = batch.filter(pa.array(batch["role"].to_numpy() == role))
+                for first, texts in slices(own["text"], BLOCK_BYTES):
+                    block += 1
+                    tokens, lengths = text_tokens(texts)
+                    words, place = np.unique(tokens, return_inverse=True)
+                    ids = own["doc_id"].slice(first, len(texts))
+                    values = (pack(lengths.astype("<u4")), pack(np.diff(words, prepend=np.uint64(0))), pack(place.astype("<u4")))
+                    yield pa.record_batch(
+                        [pa.array([block]), pa.array([role], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                         *(pa.array([value], pa.binary()) for value in values)],
+                        ["block", "role", "doc_ids", "lengths", "words", "places"],
+                    )
 
-    schema = "role int, words binary, contexts binary, counted binary, aside binary"
-    docs.mapInArrow(blocks, f"block long, part int, doc_id {kind.simpleString()}, {schema}").write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    schema = f"block long, role int, doc_ids array<{kind.simpleString()}>, lengths binary, words binary, places binary"
+    docs.mapInArrow(blocks, schema).write.option("compression", "zstd").parquet(f"{folder}/blocks")
 
 
-def _sum_contexts(blocks: DataFrame) -> np.ndarray:
-    """How often each context occurs: in documents that count, and in those set aside."""
+_ASKED = ["words", "word_counts", "pairs", "pair_counts"]
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, CONTEXTS), np.int64)
-        for batch in batches:
-            for n, name in enumerate(("counted", "aside")):
-                sums[n] += np.frombuffer(b"".join(batch[name].to_pylist()), "<i8").reshape(-1, CONTEXTS).sum(axis=0)
-        yield pa.record_batch([pa.array([sums.tobytes()])], ["sums"])
 
-    rows = blocks.where("part = -2").select("counted", "aside").coalesce(16).mapInArrow(add, "sums binary").collect()
-    return np.sum([np.frombuffer(row.sums, "<i8").reshape(2, -1) for row in rows] + [np.zeros((2, CONTEXTS), np.int64)], axis=0)
+def _questions(parts: int):
+    """For each block and part, the words and pairs of words with their counts."""
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, role, words, places in zip(*(batch[name] for name in ("block", "role", "words", "places")), strict=True):
+                tokens = _tokens(words.as_py(), places.as_py())
+                lists: list[list[bytes]] = []
+                for hashes, own in (_places(tokens, parts), _places(_pairs(tokens), parts)):
+                    counts = np.bincount(own, minlength=len(hashes)).astype("<u4")
+                    ends = np.searchsorted(hashes % np.uint64(parts), np.arange(parts + 1, dtype=np.uint64))
+                    # Within a part, the quotients tell hashes apart. Their steps are small numbers.
+                    keys = hashes // np.uint64(parts)
+                    cuts = list(zip(ends[:-1], ends[1:], strict=True))
+                    lists.append([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cuts])
+                    lists.append([pack(counts[a:b]) for a, b in cuts])
+                yield pa.record_batch(
+                    [pa.array(np.full(parts, block.as_py())), pa.array(np.arange(parts, dtype=np.int32)), pa.array(np.full(parts, role.as_py(), np.int32)),
+                     *(pa.array(column, pa.binary()) for column in lists)],
+                    ["block", "part", "role", *_ASKED],
+                )
+                release_memory()
 
-def _bucket(seen: np.ndarray) -> np.ndarray:
-    return np.minimum(BUCKETS - 1, np.log2(seen + 1) / 2).astype(int)
+    return ask
 
 
-_ANSWER = ["block", "part", "totals", "words"]
+_TOLD = ["words", "pairs", "words_used", "pairs_used"]
 
 
-def _answers(seen: np.ndarray):
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up one part's counts over all blocks, and tell each block.
 
-    A row with the block -1 holds the part's own sums: distinct words, distinct words and all
-    words not set aside, and how often words set aside have which ratio of their two estimates,
-    for each bucket of contexts.
+    Blocks of documents set aside are also told the counts without such documents. A row with the
+    block -1 holds the part's own sums: distinct words, all words, and both without those set aside.
     """
+    rows = list(batches)
+    if not rows:
+        return
+    table = pa.Table.from_batches(rows)
+    role = table["role"].to_numpy()
+    told: dict[str, list[bytes | None]] = {}
+    for name in ("words", "pairs"):
+        keys = [np.cumsum(unpack(value, "<u8"), dtype=np.uint64) for value in table[name].to_pylist()]
+        lengths = [len(own) for own in keys]
+        distinct, own = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.concatenate([unpack(value, "<u4") for value in table[f"{name[:-1]}_counts"].to_pylist()])
+        by_role = np.repeat(role, lengths)
+        used, aside = (np.bincount(own, counts * (by_role == n), len(distinct)).astype(np.int64) for n in (0, 1))
+        total = used + aside
+        if name == "words":
+            sums = np.array([np.count_nonzero(total), total.sum(), np.count_nonzero(used), used.sum()], "<i8")
+        ends = np.cumsum(lengths)[:-1]
+        told[name] = [pack(x) for x in np.split(total[own].astype("<u8"), ends)]
+        told[f"{name}_used"] = [pack(x) if n == 1 else None for n, x in zip(role, np.split(used[own].astype("<u8"), ends), strict=True)]
+    names = ["block", "part", "role", *_TOLD]
+    first = [pa.array([-1]), table["part"][:1].combine_chunks(), pa.array([-1], pa.int32()), pa.array([sums.tobytes()]), *[pa.nulls(1, pa.binary())] * 3]
+    yield pa.record_batch(first, names)
+    columns = [*(table[name].combine_chunks() for name in names[:3]), *(pa.array(told[name], pa.binary()) for name in _TOLD)]
+    yield from pa.table(columns, names).to_batches(max_chunksize=1000)
+    release_memory()
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        words, contexts, counted, aside = (
-            np.frombuffer(b"".join(table[name].to_pylist()), dtype)
-            for name, dtype in (("words", "<u8"), ("contexts", "u1"), ("counted", "<u4"), ("aside", "<u4"))
-        )
-        distinct, word = np.unique(words, return_inverse=True)
-        pairs, own = np.unique(word * CONTEXTS + contexts, return_inverse=True)
-        word, context = pairs // CONTEXTS, pairs % CONTEXTS
-        used, held = (np.bincount(own, values, len(pairs)) for values in (counted, aside))
-        of_word = [np.bincount(word, values, len(distinct)) for values in (used, held)]
-        with np.errstate(divide="ignore"):
-            ratio = np.log10(used / np.maximum(seen[context], 1) / (of_word[0][word] + 0.5))
-        step = np.rint((np.clip(ratio, -_MOST, _MOST) + _MOST) * 100).astype(int)
-        ratios = np.bincount(_bucket(seen[context]) * (200 * _MOST + 1) + step, held, BUCKETS * (200 * _MOST + 1))
-        total = of_word[0] + of_word[1]
-        sums = np.r_[np.count_nonzero(total), np.count_nonzero(of_word[0]), of_word[0].sum(), ratios].astype("<i8")
-        first = table["part"][:1].combine_chunks()
-        yield pa.record_batch([pa.array([-1]), first, pa.array([sums.tobytes()]), pa.array([b""])], _ANSWER)
-        ends = np.cumsum([len(value) for value in table["contexts"].to_pylist()])[:-1]
-        pair_totals, word_totals = (np.split(x[own].astype("<u4"), ends) for x in (used + held, total[word]))
-        for n, (pair_total, word_total) in enumerate(zip(pair_totals, word_totals, strict=True)):
-            one = table.slice(n, 1)
-            columns = [one["block"].combine_chunks(), one["part"].combine_chunks()]
-            yield pa.record_batch([*columns, pa.array([pair_total.tobytes()]), pa.array([word_total.tobytes()])], _ANSWER)
 
-    return answer
+def _bucket(seen: np.ndarray) -> np.ndarray:
+    return np.minimum(BUCKETS - 1, np.log2(seen + 1) / 2).astype(int)
+
+
+def _told(blocks: pa.Table, answers: pa.Table, parts: int, end: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of a block: the counts of the token, of the one before, and of both together."""
+    answers = answers.sort_by("part")
+    words, pairs = (np.concatenate([unpack(value, "<u8") for value in answers[name + end].to_pylist()]) for name in ("words", "pairs"))
+    tokens = _tokens(blocks["words"][0].as_py(), blocks["places"][0].as_py())
+    own = words[_places(tokens, parts)[1]]
+    # A block's last token is an end, as is what stands before its first.
+    return own, np.r_[own[-1:], own[:-1]], pairs[_places(_pairs(tokens), parts)[1]]
 
 
 def learn_weights(ratios: np.ndarray, scale: float, rounds: int = 60) -> np.ndarray:
-    """The weight of the estimate after the context, for each bucket, by expectation-maximisation.
+    """The weight of the estimate after the word before, for each bucket, by expectation-maximisation.
 
     ``ratios`` counts held-out words by bucket and by the ratio of the two estimates, which is
     still to be multiplied with ``scale``.
@@ -189,39 +205,47 @@ def score_texts(docs: DataFrame, held_out: Column, aside: Column) -> DataFrame:
     folder = new_run_dir(spark, "language-model")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     role = F.when(held_out, 2).when(aside, 1).otherwise(0).alias("role")
-    _write_blocks(docs.select("doc_id", "text", role), parts, folder)
+    _write_blocks(docs.select("doc_id", "text", role), folder)
     blocks = spark.read.parquet(f"{folder}/blocks")
-    seen = _sum_contexts(blocks)
-    asked = blocks.where("part >= 0").select("block", "part", "words", "contexts", "counted", "aside")
-    asked.repartitionById(parts, F.col("part")).mapInArrow(
-        _answers(seen[0]), "block long, part int, totals binary, words binary"
-    ).write.option("compression", "zstd").parquet(f"{folder}/answers")
+    binary = lambda names: ", ".join(f"{name} binary" for name in names)
+    asked = blocks.select("block", "role", "words", "places").mapInArrow(_questions(parts), f"block long, part int, role int, {binary(_ASKED)}")
+    asked.repartitionById(parts, F.col("part")).mapInArrow(_answer, f"block long, part int, role int, {binary(_TOLD)}").write.parquet(f"{folder}/answers")
     answers = spark.read.parquet(f"{folder}/answers")
-    rows = answers.where("block = -1").select("totals").collect()
-    sums = np.sum([np.frombuffer(r.totals, "<i8") for r in rows] + [np.zeros(3 + BUCKETS * (200 * _MOST + 1), np.int64)], axis=0)
-    distinct, size = int(sums[0]), int(seen.sum())
-    weights = learn_weights(sums[3:].reshape(BUCKETS, -1), float(sums[2] + 0.5 * (sums[1] + 1)))
-    after = seen.sum(axis=0)
-    weight = np.where(after > 0, weights[_bucket(after)], 0)
+    rows = answers.where("block = -1").select("words").collect()
+    distinct, size, distinct_used, size_used = np.sum([np.frombuffer(r.words, "<i8") for r in rows] + [np.zeros(4, np.int64)], axis=0).tolist()
+
+    def compare(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, before, pairs = _told(texts, answers, parts, "_used")
+        words, before, pairs = (x[before > 0] for x in (words, before, pairs))
+        with np.errstate(divide="ignore"):
+            ratio = np.log10(pairs / before / (words + 0.5))
+        step = np.rint((np.clip(ratio, -_MOST, _MOST) + _MOST) * 100).astype(int)
+        cells, held = np.unique(_bucket(before) * _STEPS + step, return_counts=True)
+        return pa.table([pa.array(cells), pa.array(held)], ["cell", "held"])
+
+    held = blocks.where("role = 1").select("block", "words", "places").groupBy("block").cogroup(
+        answers.where("role = 1").select("block", "part", "words_used", "pairs_used").groupBy("block")
+    ).applyInArrow(compare, "cell long, held long")
+    ratios = np.zeros(BUCKETS * _STEPS)
+    for cell, count in held.groupBy("cell").agg(F.sum("held")).collect():
+        ratios[cell] = count
+    weights = learn_weights(ratios.reshape(BUCKETS, -1), size_used + 0.5 * (distinct_used + 1))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("part")
-        pairs, words, contexts = (
-            np.frombuffer(b"".join(answers[name].to_pylist()), dtype) for name, dtype in (("totals", "<u4"), ("words", "<u4"), ("contexts", "u1"))
-        )
+        words, before, pairs = _told(texts, answers, parts)
         base = (words + 0.5) / (size + 0.5 * (distinct + 1))
-        mixed = np.log10(weight[contexts] * pairs / np.maximum(after[contexts], 1) + (1 - weight[contexts]) * base)
-        base, out = np.log10(base), []
-        for value in texts["words"].to_pylist():
-            own = np.frombuffer(value, "<u4")
-            out.append((len(own), int((words[own] > 0).sum()), float(base[own].sum()), float(mixed[own].sum())))
-        columns = [pa.array(column) for column in zip(*out, strict=True)]
-        return pa.table([texts["doc_id"], texts["role"], *columns], ["doc_id", "role", "n_tokens", "n_known", "base_score", "score"])
+        weight = np.where(before > 0, weights[_bucket(before)], 0)
+        mixed = np.log10(weight * pairs / np.maximum(before, 1) + (1 - weight) * base)
+        lengths = unpack(texts["lengths"][0].as_py(), "<u4").astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        sums = (np.add.reduceat(x, starts) for x in ((words > 0).astype(np.int64), np.log10(base), mixed))
+        release_memory()
+        ids = texts["doc_ids"].combine_chunks().flatten()
+        role = pa.array(np.full(len(lengths), texts["role"][0].as_py(), np.int32))
+        return pa.table([ids, role, pa.array(lengths), *map(pa.array, sums)], ["doc_id", "role", "n_tokens", "n_known", "base_score", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = blocks.where("part = -1").select("block", "doc_id", "role", "words")
-    told = answers.where("block >= 0").join(blocks.where("part >= 0").select("block", "part", "contexts"), ["block", "part"])
-    scored = texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+    scored = blocks.groupBy("block").cogroup(answers.where("block >= 0").select("block", "part", "words", "pairs").groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, role int, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(

@@ -1,12 +1,14 @@
 import math
+import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from bookprep.llm.language_model import END, document_scores, learn_weights, score_texts, text_tokens
+from bookprep.llm.language_model import END, document_scores, learn_weights, pack, score_texts, text_tokens, unpack
 from bookprep.llm.tables import read_documents
 from tests.llm.rows import SCHEMA, documents
 
@@ -44,11 +46,50 @@ def test_held_out_texts_are_likelier_than_under_word_shares(spark, sf001):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
-def test_contexts_are_last_letters():
-    tokens, contexts, lengths = text_tokens(pa.array(["The cat.\n", None, "", " x", "y"]))
+def test_tokens_are_words_and_ends():
+    tokens, lengths = text_tokens(pa.array(["The cat.\n", None, "", " x", "y"]))
     assert lengths.tolist() == [3, 1, 1, 2, 2]
-    assert bytes(contexts) == b"\0e.\0\0\0x\0y"
-    assert (tokens == END).sum() == 5
+    assert np.flatnonzero(tokens == END).tolist() == [2, 3, 4, 6, 8]
+
+
+def test_packed_numbers():
+    for values in (np.array([0, 3, 2**63], "<u8"), np.array([], "<u8"), np.arange(70_000, dtype="<u4")):
+        assert unpack(pack(values), values.dtype.str).tolist() == values.tolist()
+
+
+def test_the_whole_word_before_counts(spark):
+    # Invented texts. The words before end in the same letter, and in Cyrillic in the same byte.
+    texts = ["red cat", "bad dog", "за кот", "на пёс"] * 30 + ["red cat", "bad cat", "за кот", "на кот"]
+    rows = score_texts(documents(spark, texts), F.col("doc_id") >= 120, F.col("doc_id") % 7 == 0).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert score[120] > score[121] + 0.5 and score[122] > score[123] + 0.5
+
+
+def test_scores_equal_a_plain_count_of_word_pairs(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randrange(30))) for _ in range(90)]
+    rows = score_texts(documents(spark, texts), F.col("doc_id") % 5 == 1, F.col("doc_id") % 5 == 2).collect()
+
+    def count(kept):
+        own = [[None, *tokens(text)] for n, text in enumerate(texts) if n % 5 in kept]
+        return Counter(t for text in own for t in text[1:]), Counter(pair for text in own for pair in pairwise(text))
+
+    bucket = lambda seen: int(math.log2(seen + 1) / 2)
+    words, pairs = count({0, 3, 4})
+    ratios = np.zeros((32, 4001))
+    for (before, word), held in count({2})[1].items():
+        if words[before]:
+            ratio = pairs[before, word] / words[before] / (words[word] + 0.5)
+            ratios[bucket(words[before]), round(100 * math.log10(ratio)) + 2000 if ratio else 0] += held
+    weights = learn_weights(ratios, sum(words.values()) + 0.5 * (len(words) + 1))
+    words, pairs = count({0, 2, 3, 4})
+    for r in rows:
+        expected = 0
+        for before, word in pairwise([None, *tokens(texts[r.doc_id])]):
+            weight = weights[bucket(words[before])] if words[before] else 0
+            base = (words[word] + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+            expected += math.log10(weight * pairs[before, word] / max(words[before], 1) + (1 - weight) * base)
+        assert math.isclose(r.score, expected, rel_tol=1e-6)
 
 
 def test_weights_prefer_the_better_estimate():
