@@ -29,6 +29,8 @@ BITS = 512
 WIDE_BITS = 16_384
 #: Members from which on a set has the second bitmap.
 WIDE_FROM = 1000
+#: Nodes that are compared with each other at a time, at most about twice as many.
+TILE = 4096
 _BLOCK = 512
 
 
@@ -165,18 +167,48 @@ def _verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, length: int, pe
     return both.where(F.arrow_udf(alike, "boolean")("one", "two")).select("a", "b")
 
 
+def _tiles(rows: DataFrame, percent: int) -> DataFrame:
+    """Deal the nodes that share a member, ``token``, into tiles of bounded size.
+
+    ``rows`` has ``token, node, component, size, place`` and ``nodes``, how many share the member.
+    Up to ``TILE`` nodes are one tile. More are split into blocks by size, with blocks of their own
+    for large groups, and every two blocks that can hold a new link are a tile, as ``side`` 0 and 1.
+    """
+    columns = ["token", "node", "component", "size", "place"]
+    # Sets that link are less than one band apart.
+    band = F.floor(F.log("size") / F.lit(1.001 * float(np.log(100 / percent))))
+    large = rows.where(F.col("nodes") > TILE).select(*columns, band.alias("band"))
+    held = large.groupBy("token", "band", "component").agg(F.count("*").alias("held"))
+    own = F.col("held") > TILE
+    owned = held.where(own).select("token", "band", "component", F.lit(True).alias("own"))
+    kinds = held.select("token", "band", own.alias("own"), F.when(own, F.col("component")).otherwise(0).alias("owner"), "held")
+    kinds = kinds.groupBy("token", "band", "own", "owner").agg(F.ceil(F.sum("held") / TILE).alias("count"))
+    block = F.struct("band", "own", "owner", "number")
+    blocks = kinds.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1))).select("token", block.alias("one"))
+    tiles = blocks.join(blocks.withColumnRenamed("one", "two"), "token").where(
+        "one <= two and two.band <= one.band + 1 and not (one.own and two.own and one.owner = two.owner)"
+    ).withColumn("tile", F.xxhash64("one", "two"))
+    sides = tiles.select("token", "tile", F.lit(0).alias("side"), F.col("one").alias("block")).unionAll(
+        tiles.where("one <> two").select("token", "tile", F.lit(1).alias("side"), F.col("two").alias("block"))
+    )
+    placed = large.join(owned, ["token", "band", "component"], "left").withColumn("own", F.coalesce("own", F.lit(False)))
+    placed = placed.withColumn("owner", F.when(F.col("own"), F.col("component")).otherwise(0)).join(kinds, ["token", "band", "own", "owner"])
+    placed = placed.withColumn("number", F.pmod(F.xxhash64("node"), "count")).select(*columns, block.alias("block"))
+    small = rows.where(F.col("nodes") <= TILE).select(*columns, F.lit(0).cast("long").alias("tile"), F.lit(0).alias("side"))
+    return small.unionAll(placed.join(sides, ["token", "block"]).select(*columns, "tile", "side"))
+
+
 def _pairs_between_groups(tiles: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of nodes that share a member, are in no common group yet and may link.
 
-    With ``nearest``, a tile pairs each node only with the most similar smaller one: a number of
-    pairs in proportion to the tile, which joins most of what belongs together. Tiles with the
-    same least group are handled by one task, which gives out a pair once.
+    With ``nearest``, each node is paired only with the most similar smaller one that shares the
+    member: a number of pairs in proportion to the nodes, which joins most of what belongs together.
     """
 
-    def compare(rows: pa.Table) -> Iterator[np.ndarray]:
+    def compare(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         rows = rows.sort_by("size")
-        node, group, size, place = (rows[name].to_numpy() for name in ("node", "component", "size", "place"))
-        bits, rest = _words(rows["bits"]), size - place
+        node, group, size, place, side = (rows[name].to_numpy() for name in ("node", "component", "size", "place", "side"))
+        bits, rest, whole = _words(rows["bits"]), size - place, not side.any()
         fewest, partner = np.full(len(node), BITS + 1), np.zeros(len(node), np.int64)
         for i in range(0, len(node), _BLOCK):
             one = slice(i, i + _BLOCK)
@@ -186,51 +218,53 @@ def _pairs_between_groups(tiles: DataFrame, percent: int, nearest: bool) -> Data
                 # At the first common member, all others come later in both sets.
                 total = size[one, None] + size[None, two]
                 near = (100 + percent) * np.minimum(rest[one, None], rest[None, two]) >= percent * total
-                x, y = np.nonzero(near & (group[one, None] != group[None, two]))
+                x, y = np.nonzero(near & (group[one, None] != group[None, two]) & (whole | (side[one, None] != side[None, two])))
                 x, y = x + i, y + j
+                x, y = x[x < y], y[x < y]
                 keep = may_link(bits[x], bits[y], size[x], size[y], percent)
                 x, y = x[keep], y[keep]
+                differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64)
                 if not nearest:
-                    yield np.sort(np.stack([node[x], node[y]], axis=1), axis=1)
+                    yield node[x], node[y], differ
                     continue
-                x, y = x[x < y], y[x < y]
-                differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64)
                 order = np.lexsort((differ, y))
                 x, y, differ = x[order], y[order], differ[order]
                 first = np.flatnonzero(np.r_[True, y[1:] != y[:-1]][: len(y)])
                 first = first[differ[first] < fewest[y[first]]]
                 fewest[y[first]], partner[y[first]] = differ[first], x[first]
         found = np.flatnonzero(fewest <= BITS)
-        yield np.sort(np.stack([node[partner[found]], node[found]], axis=1), axis=1)
+        yield node[partner[found]], node[found], fewest[found]
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        low, given = None, np.zeros((0, 2), np.int64)
-
-        def new(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            nonlocal low, given
-            if rows["low"][0] != low:
-                low, given = rows["low"][0], given[:0]
-            for found in compare(rows):
-                if len(found):
-                    both, first = np.unique(np.concatenate([given, found]), axis=0, return_index=True)
-                    more, given = both[first >= len(given)], both
-                    yield pa.record_batch([pa.array(more[:, 0]), pa.array(more[:, 1])], ["a", "b"])
+
+        def new() -> Iterator[pa.RecordBatch]:
+            rows = pa.concat_tables(held)
+            for found in compare(rows) if len(rows) > 1 else ():
+                if len(found[0]):
+                    token = np.full(len(found[0]), rows["token"][0].as_py())
+                    yield pa.record_batch([pa.array(x) for x in (token, *found)], ["token", "partner", "node", "differ"])
 
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            token = table["token"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(token)) + 1), len(token)]
+            token, tile = table["token"].to_numpy(), table["tile"].to_numpy()
+            cuts = [0, *(np.flatnonzero((token[1:] != token[:-1]) | (tile[1:] != tile[:-1])) + 1), len(token)]
             for first, end in zip(cuts, cuts[1:], strict=False):
                 part = table.slice(first, end - first)
-                if held and held[-1]["token"][0] != part["token"][0]:
-                    yield from new(pa.concat_tables(held))
+                if held and any(held[-1][name][0] != part[name][0] for name in ("token", "tile")):
+                    yield from new()
                     held = []
                 held.append(part)
         if held:
-            yield from new(pa.concat_tables(held))
+            yield from new()
 
-    return tiles.repartition("low").sortWithinPartitions("low", "token").mapInArrow(pairs, "a long, b long").distinct()
+    found = tiles.repartition("token", "tile").sortWithinPartitions("token", "tile").mapInArrow(
+        pairs, "token long, partner long, node long, differ long"
+    )
+    if nearest:
+        # A node can have a partner in each of its tiles.
+        found = found.groupBy("token", "node").agg(F.min(F.struct("differ", "partner"))["partner"].alias("partner"))
+    return found.select(F.least("partner", "node").alias("a"), F.greatest("partner", "node").alias("b")).distinct()
 
 
 def _grouped(keyed: DataFrame, length: int, percent: int) -> DataFrame:
@@ -274,8 +308,9 @@ def _grouped(keyed: DataFrame, length: int, percent: int) -> DataFrame:
     links = spark.read.parquet(f"{folder}/links/round=0")
     for number, nearest in enumerate((True, False), 1):
         placed = shared.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        tiles = placed.join(open_tokens.select("token", "low"), "token").join(nodes.select("node", "bits"), "node")
+        open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes"))
+        placed.join(open_tokens.where("low < high").select("token", "nodes"), "token").write.parquet(f"{folder}/open/{number}")
+        tiles = _tiles(spark.read.parquet(f"{folder}/open/{number}"), percent).join(nodes.select("node", "bits"), "node")
         _pairs_between_groups(tiles, percent, nearest).write.parquet(f"{folder}/pairs/{number}")
         pairs = spark.read.parquet(f"{folder}/pairs/{number}")
         _verify(pairs, nodes, keyed, length, percent).write.parquet(f"{folder}/links/round={number}")

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from bookprep.llm import near_duplicates
 from bookprep.llm.components import connected_components
 from bookprep.llm.near_duplicates import near_duplicate_groups
 from tests.llm.rows import SCHEMA, documents
@@ -60,6 +61,24 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, seed, length, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == slow_groups(texts, length, percent)
 
 
+def test_groups_are_the_same_when_common_members_are_split(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 3)
+    texts = made_texts(4)
+    rows = near_duplicate_groups(documents(spark, texts), 2, 60).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == slow_groups(texts, 2, 60)
+
+
+def test_a_large_group_is_not_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 50)
+    # One member shared by a group of 2,000 nodes and by one other node.
+    rows = spark.range(2001).selectExpr(
+        "7L token", "id node", "if(id = 2000, 2000L, 0L) component", "100L size", "0 place", "2001L nodes"
+    )
+    tiles = near_duplicates._tiles(rows, 80).groupBy("token", "tile").agg({"node": "count", "component": "max"}).collect()
+    assert len(tiles) <= 42 and sum(r["count(node)"] for r in tiles) <= 2050
+    assert max(r["count(node)"] for r in tiles) < 100 and all(r["max(component)"] == 2000 for r in tiles)
+
+
 def test_repeated_and_missing_ids(spark):
     text = "some words that are long enough to count here"
     df = spark.createDataFrame([(4, text), (4, text), (None, text), (None, "quite other words are here")], "doc_id long, text string")
