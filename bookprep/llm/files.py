@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyarrow import fs
+import pyarrow as pa
+from pyarrow import dataset, fs
 
 
 def write_file(uri: str, data: bytes) -> None:
@@ -27,3 +29,13 @@ def open_file(uri: str):
 def file_exists(uri: str) -> bool:
     system, path = fs.FileSystem.from_uri(uri)
     return system.get_file_info(path).type == fs.FileType.File
+
+
+def read_batches(folder: str, columns: list[str], wanted, rows: int) -> Iterator[pa.RecordBatch]:
+    """The wanted rows of a folder of Parquet files, a few at a time; parts of files in which no
+    row can be wanted are not read."""
+    system, path = fs.FileSystem.from_uri(folder)
+    table = dataset.dataset(path, format="parquet", filesystem=system)
+    return table.to_batches(
+        columns=columns, filter=wanted, batch_size=rows, batch_readahead=1, fragment_readahead=1, use_threads=False
+    )
