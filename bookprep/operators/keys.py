@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookprep.operators.profile import fresh_name
@@ -52,6 +54,44 @@ def surrogate_ids(
     )
 
 
+def number_in_order(df: DataFrame, order: Sequence[Column], path: str, name: str = "number") -> DataFrame:
+    """Number the rows 0, 1, 2, ... in the order of ``order``, through a table written to ``path``.
+
+    Ties are broken by the row's hash and then its columns, so the numbers depend on the rows alone.
+    The rows are sorted in ranges, and each row is stored with its range and its place there; the
+    number of rows in earlier ranges, one figure per range, is then added."""
+    spread = [*order, F.xxhash64(*[quoted(c) for c in df.columns]), *[quoted(c).asc_nulls_first() for c in df.columns]]
+    place, span = fresh_name(df, "__place"), fresh_name(df, "__range")
+    ranges = df.repartitionByRange(*spread).sortWithinPartitions(*spread)
+    ranges.withColumns({span: F.spark_partition_id(), place: F.monotonically_increasing_id()}).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    earlier = Window.orderBy(span).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy(span).count().select(span, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(name))
+    in_range = F.col(place).bitwiseAND(F.lit((1 << 33) - 1))
+    return stored.join(F.broadcast(sizes), span).withColumn(name, F.col(name) + in_range).select(*[quoted(c) for c in df.columns], name)
+
+
+def add_lasting_keys(known: DataFrame | None, rows: DataFrame, first: Sequence[str], path: str, name: str = "number") -> DataFrame:
+    """Numbers for the rows that ``known`` lacks, following on those it has.
+
+    Rows are the same if they agree in all columns but ``first`` (NULL equals NULL, NaN equals NaN);
+    ``first`` tells in which order rows came, and of several the earliest counts. Numbers go by that
+    order, from 0 on, without gaps. ``known`` is what earlier calls returned."""
+    columns = [c for c in rows.columns if c not in first]
+    new = rows.groupBy(*[quoted(c) for c in columns]).agg(F.min(F.struct(*first)).alias("__first"))
+    new = new.select(*[quoted(c) for c in columns], "__first.*")
+    start = 0
+    if known is not None:
+        row = F.struct(*[quoted(c) for c in columns])
+        new = new.withColumns({"__hash": F.xxhash64(*[quoted(c) for c in columns]), "__row": row})
+        held = known.select(F.xxhash64(*[quoted(c) for c in columns]).alias("__held"), row.alias("__old"))
+        same = (F.col("__hash") == F.col("__held")) & F.col("__row").eqNullSafe(F.col("__old"))
+        new = new.join(held, same, "left_anti").drop("__hash", "__row")
+        start = known.count()
+    numbered = number_in_order(new, [F.struct(*first)], path, name)
+    return numbered.withColumn(name, F.col(name) + F.lit(start))
+
+
 def id_number(id_col, prefix: str = "INN"):
     """Numeric part of an id such as 'INN00042' (digits after the prefix), as a bigint."""
     return F.regexp_extract(id_col, f"^{prefix}([0-9]+)$", 1).try_cast("bigint")

@@ -14,7 +14,8 @@ from bookprep.operators import bookings as recipe
 from bookprep.operators import integrate
 from bookprep.session import ensure_checkpoint_dir, job_dir, new_run_dir
 from bookprep.sources import csv, tables
-from bookprep.sources.partitions import path_exists
+from bookprep.sources.partitions import parquet_files, path_exists
+from bookprep.sources.versions import VersionedTables
 from bookprep.operators.skew import salted_join
 from bookprep.sources import feed as fd
 
@@ -196,26 +197,30 @@ def apply_reservation_feed(table: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return integrate.upsert_by_key(table, latest_feed_rows_per_id(feed_rows), "Booking_ID")
 
 
-def upsert_table_in_place(spark: SparkSession, table_path: str, feed_rows: DataFrame) -> DataFrame:
-    """Merge the feed into the Parquet table at ``table_path`` and rewrite it there.
+RESERVATIONS = "reservations"
 
-    The merged rows are checkpointed into the shared folder before the overwrite, so the write
-    no longer reads the files it replaces."""
-    ensure_checkpoint_dir(spark)
-    merged = apply_reservation_feed(spark.read.parquet(table_path), feed_rows).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
-def upsert_reservation_feed(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Apply the current reservation feed to a reservation table: the table starts as the
-    reservation extract, the feed is merged into it in place, and the table is returned. A table that is already there is kept
-    and only gets the feed."""
-    path = table_path or f"{new_run_dir(spark, 'reservations')}/table"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        tables.reservations(spark, folder).write.mode("overwrite").parquet(path)
-    feed_rows = current_typed(spark, folder, fd.RESERVATION_LAYOUT, lineage=True)
-    return upsert_table_in_place(spark, path, feed_rows)
+
+def upsert_table_in_place(reservations: VersionedTables, feed_rows: DataFrame) -> DataFrame:
+    """Merge the feed into the reservation table and return it. The merged rows are written beside
+    the rows there and take their place at once, so a stop loses nothing."""
+    draft = reservations.draft()
+    draft.write(RESERVATIONS, apply_reservation_feed(reservations.read(RESERVATIONS), feed_rows))
+    draft.publish()
+    return reservations.read(RESERVATIONS)
+
+
+def upsert_reservation_feed(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Apply the current reservation feed to the reservation table kept in ``table_dir``, by default
+    a new one, and return the table. The table begins as the Parquet files that lie in the folder,
+    if any, which stay as they are; else as the reservation extract."""
+    path = table_dir or new_run_dir(spark, "reservations")
+    reservations = VersionedTables(spark, path)
+    if not reservations.numbers():
+        draft = reservations.draft()
+        earlier = parquet_files(spark, path)
+        draft.write(RESERVATIONS, spark.read.parquet(*earlier) if earlier else tables.reservations(spark, folder))
+        draft.publish()
+    return upsert_table_in_place(reservations, current_typed(spark, folder, fd.RESERVATION_LAYOUT, lineage=True))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -15,6 +15,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def parquet_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files that lie directly in the folder ``path``."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return [name for file in files if file.isFile() and (name := file.getPath().toString()).endswith(".parquet")]
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Overwrite exactly the partitions present in ``df`` (dynamic partition overwrite); other
     partitions are left as they are. Writing the same rows again gives the same table. An

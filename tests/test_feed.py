@@ -60,11 +60,13 @@ def test_incremental_load_resumes_without_repeats(spark, sf0001, tmp_path):
 
 def test_upsert_reservation_feed_law(spark, sf0001, tmp_path):
     table = str(tmp_path / "reservations")
-    once = feed.upsert_reservation_feed(spark, sf0001, table_path=table).collect()
+    once = feed.upsert_reservation_feed(spark, sf0001, table).collect()
     from bookprep.plans.feed import current_typed, upsert_table_in_place
     from bookprep.sources import feed as fd
+    from bookprep.sources.versions import VersionedTables
 
-    again = upsert_table_in_place(spark, table, current_typed(spark, sf0001, fd.RESERVATION_LAYOUT, lineage=True)).collect()
+    feed_rows = current_typed(spark, sf0001, fd.RESERVATION_LAYOUT, lineage=True)
+    again = upsert_table_in_place(VersionedTables(spark, table), feed_rows).collect()
     assert sorted(map(tuple, once), key=str) == sorted(map(tuple, again), key=str)
     feed_ids = {r.Booking_ID for r in current_typed(spark, sf0001, fd.RESERVATION_LAYOUT).collect()}
     ids = [r.Booking_ID for r in once]
