@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookprep.operators import profile, schema
+from bookprep.operators import column_sets, profile, schema
 from bookprep.plans.merge import merged_with_source
 from bookprep.sources import tables
 
@@ -64,6 +64,11 @@ def candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return _per_table(spark, folder, SOURCE_TABLES, profile.candidate_keys)
 
 
+def composite_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """All smallest sets of columns that together identify a row of each raw source."""
+    return _per_table(spark, folder, SOURCE_TABLES, column_sets.smallest_keys)
+
+
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct counts per column of the three raw tables, in fixed memory."""
     return _per_table(spark, folder, ALL_TABLES, profile.approx_distinct_profile)
