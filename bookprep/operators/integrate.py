@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -79,6 +80,16 @@ def validate_constraints(df: DataFrame, key: str, not_null: Sequence[str]) -> Da
     return stats.select(F.inline(F.array(*entries)))
 
 
+def flag_violations(report: DataFrame) -> DataFrame:
+    """Log a warning for each rule of a :func:`validate_constraints` report that has violations, and return the
+    report, now computed. It has one row per rule."""
+    rows = report.collect()
+    for row in rows:
+        if row.violations:
+            logging.getLogger(__name__).warning("%s: %s has %d violations", row.rule, row.column_name, row.violations)
+    return report.sparkSession.createDataFrame(rows, report.schema)
+
+
 class ConstraintViolation(RuntimeError):
     """Raised by :func:`enforce_constraints` when a rule has violations."""
 

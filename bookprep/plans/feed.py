@@ -51,9 +51,13 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Column types of each delivered layout, inferred from the well-formed lines' values."""
+    """Column types of each delivered layout, inferred from the well-formed lines' values, with the names in
+    the latest header. A layout without a delivery has no rows."""
     lines = _lines(spark, folder)
-    return fd.inferred_types(lines, fd.HOTEL_LAYOUT).unionByName(fd.inferred_types(lines, fd.RESERVATION_LAYOUT))
+    latest = F.max_by("column_name", F.struct("received_at", "file_name")).alias("column_name")
+    names = fd.header_columns(lines).groupBy("source", "position").agg(latest)
+    types = fd.inferred_types(lines, fd.HOTEL_LAYOUT).unionByName(fd.inferred_types(lines, fd.RESERVATION_LAYOUT))
+    return types.drop("column_name").join(names, ["source", "position"]).select("source", "position", "column_name", "inferred_type")
 
 
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,10 +88,11 @@ REQUIRED_MERGED_COLUMNS = (
 
 
 def validate_merged_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged table against its documented constraints: unique id, required columns filled.
-    Pass the result to :func:`bookprep.operators.integrate.enforce_constraints` to fail a run."""
+    """The merged table against its documented constraints: unique id, required columns filled. The run is
+    flagged by a warning for each broken constraint. Pass the result to
+    :func:`bookprep.operators.integrate.enforce_constraints` to fail it."""
     merged = merged_with_source(spark, folder, with_ids=True)
-    return integrate.validate_constraints(merged, "id", REQUIRED_MERGED_COLUMNS)
+    return integrate.flag_violations(integrate.validate_constraints(merged, "id", REQUIRED_MERGED_COLUMNS))
 
 
 def null_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from bookprep.functions.numbers import finite_or_null
 from bookprep.operators import bookings as recipe
 from bookprep.plans.feed import current_typed
 from bookprep.plans.merge import SOURCE, merged_with_source
-from bookprep.session import ensure_checkpoint_dir
+from bookprep.session import ensure_checkpoint_dir, job_dir
 from bookprep.sources import feed as fd
 
 NUMERIC_FEATURES = (
@@ -110,8 +110,9 @@ def train_cancellation_model(merged: DataFrame, model_path: str | None = None) -
 
 def cancellation_model_eval(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Train on the merged extract tables, score the feed's current bookings (never used in
-    training) and report train and test sizes and the test AUC. The model is saved under
-    ``model_dir`` if given, for the scoring job."""
+    training) and report train and test sizes and the test AUC. The model is saved in
+    ``model_dir``, by default a folder that each run over the same tables replaces."""
+    model_dir = model_dir or job_dir(spark, "cancellation_model", folder)
     train = merged_with_source(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     test = _features(feed_bookings(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -123,16 +124,21 @@ def cancellation_model_eval(spark: SparkSession, folder: str, model_dir: str | N
     return spark.createDataFrame([row], "train_rows bigint, test_rows bigint, auc double")
 
 
+def score_feed_bookings(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Every current feed booking with all its columns and its ``cancel_probability``. The model is the one
+    saved in ``model_dir`` if given, else one trained now on the merged bookings."""
+    model = PipelineModel.load(model_dir) if model_dir else train_cancellation_model(merged_with_source(spark, folder))
+    bookings = feed_bookings(spark, folder, lineage=True)
+    # The model fills missing values in, so the bookings' own columns go around it.
+    scored = model.transform(_features(bookings.withColumn("booking", F.struct(*bookings.columns))))
+    return scored.select("booking.*", vector_to_array("probability")[1].alias("cancel_probability"))
+
+
 def cancellation_scores(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Probability of cancellation for every current feed booking, with its file, receipt time,
-    line number, source and booking id (reservations only). The model is the one saved in
-    ``model_dir`` if given, else one trained now on the merged bookings."""
-    model = PipelineModel.load(model_dir) if model_dir else train_cancellation_model(merged_with_source(spark, folder))
-    scored = model.transform(_features(feed_bookings(spark, folder, lineage=True)))
-    return scored.select(
-        *fd.KEYS, SOURCE, "id", "is_canceled",
-        vector_to_array("probability")[1].alias("cancel_probability"),
-    )
+    line number, source and booking id (reservations only)."""
+    scored = score_feed_bookings(spark, folder, model_dir)
+    return scored.select(*fd.KEYS, SOURCE, "id", "is_canceled", "cancel_probability")
 
 
 def booking_kmeans_segments(spark: SparkSession, folder: str, k: int = 5, seed: int = 11) -> DataFrame:

@@ -9,6 +9,7 @@ from bookprep.functions.dates import date_from_parts
 from bookprep.functions.text import normalise_email
 from bookprep.operators import bookings as recipe
 from bookprep.plans.merge import SOURCE, merged_with_source
+from bookprep.plans.models import score_feed_bookings
 from bookprep.plans.quality import _norm_email_sql
 from bookprep.plans.sql_common import CLEAN_HOTEL_CTE, MERGED_CTE
 from bookprep.sources import tables
@@ -51,6 +52,17 @@ def nightly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def expected_occupancy(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Rooms booked for each night, per source and hotel, in the current feed: all of them, how many of them
+    will be used by the cancellation model, and how many were not cancelled in the end. The model is the one
+    saved in ``model_dir`` if given, else one trained now."""
+    stays = with_stay(score_feed_bookings(spark, folder, model_dir)).groupBy(SOURCE, "hotel", "arrival", "nights").agg(
+        F.count("*").alias("booked"), F.sum(1 - F.col("cancel_probability")).alias("expected"), F.count_if(~F.col("is_canceled")).alias("actual")
+    )
+    nights = stays.select(SOURCE, "hotel", "booked", "expected", "actual", _each_night()).groupBy(SOURCE, "hotel", "night")
+    return nights.agg(F.sum("booked").alias("booked_rooms"), F.sum("expected").alias("expected_rooms"), F.sum("actual").alias("actual_rooms"))
+
+
 _STAY_SQL = """stay AS (
   SELECT *, try(make_date(arrival_year, arrival_month, arrival_date_day_of_month)) AS arrival,
          stays_in_weekend_nights + stays_in_week_nights AS nights FROM {rows}),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from bookprep.plans import feed, guests, history, ids, merge, profiling, quality, releases, reports, stays
+from bookprep.plans import books, feed, guests, history, ids, merge, profiling, quality, releases, reports, star, stays
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -53,6 +53,8 @@ CASES = [
     (stays.nightly_occupancy, stays.NIGHTLY_OCCUPANCY_SQL),
     (stays.guest_double_bookings, stays.GUEST_DOUBLE_BOOKINGS_SQL),
     (history.reservation_history, history.RESERVATION_HISTORY_SQL),
+    (books.bookings_on_the_books, books.BOOKINGS_ON_THE_BOOKS_SQL),
+    (star.booking_star_schema, star.BOOKING_STAR_SCHEMA_SQL),
     (ids.trace_merged_ids, ids.TRACE_MERGED_IDS_SQL),
     (releases.release_booking_versions, releases.RELEASE_BOOKING_VERSIONS_SQL),
 ]
