@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import os
 from array import array
 from collections.abc import Iterator
@@ -138,3 +139,11 @@ class WordEncoder:
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a file, kept with its known words for later tasks of the same worker."""
     return WordEncoder(path)
+
+
+def forget_words() -> None:
+    """Drop the encoders that earlier tasks left in this worker, for tasks that don't encode."""
+    if word_encoder.cache_info().currsize:
+        word_encoder.cache_clear()
+        gc.collect()
+        release_memory()

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookprep.llm.encoding import slices
+from bookprep.llm.encoding import forget_words, slices
 from bookprep.llm.tables import read_documents, read_labels
 from bookprep.llm.words import text_bytes, word_hashes
 
@@ -97,6 +97,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
     ]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
             for first, texts in slices(batch["text"], 1 << 20):
                 rows = [row.tobytes() for row in style_counts(texts)]
@@ -122,6 +123,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, name: str = "score") -
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
+        forget_words()
         parts = [shared.value.score(style_counts(part)) for _, part in slices(texts, 1 << 20)]
         return pa.array(np.concatenate([*parts, np.zeros(0)]))
 
