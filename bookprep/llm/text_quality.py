@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookprep.llm.encoding import forget_words, slices
+from bookprep.llm.encoding import forget_words, release_memory, slices
 from bookprep.llm.tables import read_documents, read_labels
 from bookprep.llm.words import text_bytes, word_hashes
 
@@ -55,15 +55,25 @@ def style_counts(texts: pa.Array) -> np.ndarray:
     return out
 
 
+def strongest_axes(rows: np.ndarray, count: int, rounds: int = 40) -> np.ndarray:
+    """The ``count`` strongest right singular vectors of ``rows``, as columns.
+
+    A few more directions than that are turned towards them again and again, which needs no matrix of all
+    pairs of features."""
+    axes = np.linalg.qr(np.random.default_rng(7).normal(size=(rows.shape[1], count + 16)).astype(np.float32))[0]
+    for _ in range(rounds):
+        axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
+    small = rows @ axes
+    values, turn = np.linalg.eigh(small.T @ small)
+    return axes @ turn[:, np.argsort(-values)[:count]]
+
+
 class NeighbourModel:
     """Labelled documents as unit vectors in the space of the strongest singular vectors."""
 
     def __init__(self, features: np.ndarray, labels: np.ndarray):
         self.mean = features.mean(axis=0) if len(features) else np.zeros(FEATURES, np.float32)
-        centred = features - self.mean
-        values, vectors = np.linalg.eigh(centred.T @ centred)
-        strongest = np.argsort(-values)[:DIMENSIONS]
-        self.axes = vectors[:, strongest].astype(np.float32)
+        self.axes = strongest_axes(features - self.mean, DIMENSIONS)
         self.vectors = self._project(features)
         self.labels = labels.astype(np.float32)
         # Each label has the same weight in all, so that the rarer one can win a vote.
@@ -111,7 +121,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
     known = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
     rows = known.mapInArrow(describe, f"doc_id {kind}, label int, features binary").orderBy("doc_id", "label").collect()
     features = np.frombuffer(b"".join(row.features for row in rows), np.float32).reshape(-1, FEATURES)
-    return NeighbourModel(features, np.array([row.label for row in rows], np.int64))
+    found = np.array([row.label for row in rows], np.int64)
+    del rows
+    model = NeighbourModel(features, found)
+    del features
+    release_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, name: str = "score") -> DataFrame:

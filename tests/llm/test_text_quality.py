@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow as pa
 
-from bookprep.llm.text_quality import fit_quality_model, score_quality, style_counts
+from bookprep.llm.text_quality import fit_quality_model, score_quality, strongest_axes, style_counts
 from bookprep.llm.tables import read_documents, read_labels
 from tests.llm.rows import SCHEMA, documents
 
@@ -33,3 +33,11 @@ def test_features_do_not_depend_on_neighbouring_rows():
     together = style_counts(pa.array(texts))
     alone = np.concatenate([style_counts(pa.array([text], pa.string())) for text in texts])
     assert (together == alone).all()
+
+
+def test_strongest_axes_are_the_singular_vectors():
+    draw = np.random.default_rng(1)
+    rows = ((draw.normal(size=(80, 60)) * 0.8 ** np.arange(60)) @ np.linalg.qr(draw.normal(size=(60, 60)))[0]).astype(np.float32)
+    expected = np.linalg.svd(rows)[2][:5]
+    assert np.allclose(np.abs(np.sum(strongest_axes(rows, 5).T * expected, axis=1)), 1, atol=1e-3)
+    assert strongest_axes(rows[:0], 5).shape == (60, 5)
