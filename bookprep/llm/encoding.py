@@ -5,10 +5,9 @@ from __future__ import annotations
 import ctypes
 import gc
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from string import ascii_lowercase, ascii_uppercase, punctuation
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,9 @@ import pyarrow.compute as pc
 #: A space between other white space, or after it at the end. There, a tokenizer may join white
 #: space across the spaces at which texts are cut, so such texts are encoded whole.
 _WIDE_SPACE = r"[^\pL\pN\pP\pS] ([^\pL\pN\pP\pS]|$)"
+_PLAIN = r"[\pL\pN\pP\pS]"
+#: A letter and the ASCII marks between it and the end of a part.
+_LAST_MARKS = r"(\pL)([!-/:-@\[-`{-~]+)(\x00|$)"
 
 
 def release_memory() -> None:
@@ -47,92 +49,139 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
 
 
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
 class WordEncoder:
     """Encode texts with a tokenizer file of the ``tokenizers`` library.
 
     The ids equal those of the library on the whole texts, without special tokens: byte-pair
     tokenizers that split words at white space and punctuation never join what a single space
-    separates.
+    separates. Ids of words met before are kept in ``most_bytes`` of memory, those of most calls first.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_bytes: int = 64 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
         self.whole.encode_special_tokens = True
-        self.joined = Tokenizer.from_file(path)
-        added = self.joined.get_added_tokens_decoder().items()
-        self.end_id, self.end = next(((i, t.content) for i, t in added if t.special), (None, None))
-        one, two = self.whole.encode_batch([ascii_lowercase, ascii_uppercase], add_special_tokens=False)
-        self.same_case = one.ids == two.ids
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.most_words = most_words
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode words many at a time, with a special token between them: the library encodes
-        what lies between special tokens as texts of their own."""
-        apart = [part for part in parts if self.end is None or self.end[:2] in part]
-        for part, e in zip(apart, self.whole.encode_batch_fast(apart, add_special_tokens=False), strict=True):
-            self.known[part] = array("I", e.ids).tobytes()
-        if len(apart) == len(parts):
+        self.same_case = self._whole_ids(ascii_lowercase) == self._whole_ids(ascii_uppercase)
+        (self.bar,) = self._whole_ids(" |")
+        self.newlines = len(self._whole_ids("\n"))
+        self.most_bytes = most_bytes
+        self.words = pa.array([], pa.string())
+        self.ids = np.zeros(0, np.uint32)
+        self.starts = self.counts = self.used = np.zeros(0, np.int64)
+
+    def _whole_ids(self, text: str) -> list[int]:
+        return self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number per word, from the library. Plain words go there many at a time,
+        each with a bar after it that shows where its ids end."""
+        plain = _matches(words, f"^ ?{_PLAIN}+$") & ~_matches(words, r"\|")
+        spaced = _matches(words, "^ ")
+        found, counts, rows = [], [], []
+        for some, gap, extra in ((plain & spaced, " |", 0), (plain & ~spaced, " |\n", self.newlines)):
+            some = np.flatnonzero(some)
+            texts = words.take(pa.array(some)).to_pylist()
+            for first in range(0, len(texts), 1000):
+                ids = np.array(self._whole_ids(gap.join([*texts[first : first + 1000], ""])), np.uint32)
+                bars = np.flatnonzero(ids == self.bar)
+                counts.append(np.diff(bars, prepend=-1 - extra) - 1 - extra)
+                keep = np.ones(len(ids), bool)
+                for after in range(1 + extra):
+                    keep[bars + after] = False
+                found.append(ids[keep])
+            rows.append(some)
+        rows.append(np.flatnonzero(~plain))
+        for text in words.filter(pa.array(~plain)).to_pylist():
+            found.append(np.array(self._whole_ids(text), np.uint32))
+            counts.append([len(found[-1])])
+        ids, counts, rows = np.concatenate(found), np.concatenate(counts).astype(np.int64), np.concatenate(rows)
+        order = np.argsort(rows)
+        return gather(ids, (np.cumsum(counts) - counts)[order], counts[order]), counts[order]
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among those kept, or -1."""
+        return pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().astype(np.int64)
+
+    def _keep(self, words: pa.Array, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Keep the ids of new words; returns the words' places."""
+        places = len(self.words) + np.arange(len(words))
+        self.words = pa.concat_arrays([self.words, words])
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(counts) - counts]
+        self.ids = np.r_[self.ids, ids]
+        self.counts = np.r_[self.counts, counts]
+        self.used = np.r_[self.used, np.zeros(len(words), np.int64)]
+        return places
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode distinct new words and keep them; returns their places. The parts of a word on
+        either side of a line end, and letters and the marks after them, are always separate tokens."""
+        plain = _matches(words, f"^ ?{_PLAIN}+(\n{_PLAIN}+)*$")
+        lines = pc.replace_substring(words.filter(pa.array(plain)), "\n", "\0\n\0")
+        lists = pc.split_pattern(pc.replace_substring_regex(lines, _LAST_MARKS, "\\1\0\\2\\3"), "\0")
+        parts = pa.concat_arrays([lists.flatten(), words.filter(pa.array(~plain))]).dictionary_encode()
+        places = self._find(parts.dictionary)
+        new = places < 0
+        if new.any():
+            unknown = parts.dictionary.filter(pa.array(new))
+            places[new] = self._keep(unknown, *self._encode(unknown))
+        places = places[parts.indices.to_numpy()]
+
+        order = np.r_[np.flatnonzero(plain), np.flatnonzero(~plain)]
+        sizes = np.r_[pc.list_value_length(lists).to_numpy(), np.ones(int((~plain).sum()), np.int64)].astype(np.int64)
+        firsts = np.cumsum(sizes) - sizes
+        learnt = places[firsts]
+        several = sizes > 1
+        if several.any():
+            counts = np.add.reduceat(self.counts[places], firsts)[several]
+            places = places[np.repeat(several, sizes)]
+            ids = gather(self.ids, self.starts[places], self.counts[places])
+            learnt[several] = self._keep(words.take(pa.array(order[several])), ids, counts)
+        return learnt[np.argsort(order)]
+
+    def _forget(self) -> None:
+        """Where words take more than ``most_bytes``, keep half of that: those of most calls, short ones first."""
+        sizes = 40 + 8 * self.counts
+        if sizes.sum() <= self.most_bytes:
             return
-        parts = [part for part in parts if self.end[:2] not in part]
-        for first in range(0, len(parts), 1000):
-            some = parts[first : first + 1000]
-            (encoded,) = self.joined.encode_batch_fast([self.end.join(some)], add_special_tokens=False)
-            ids = np.array(encoded.ids, np.uint32)
-            cuts = (4 * np.flatnonzero(ids == self.end_id)).tolist()
-            raw = ids.tobytes()
-            starts = [0, *(cut + 4 for cut in cuts)]
-            self.known.update(
-                (part, raw[start:end]) for part, start, end in zip(some, starts, [*cuts, len(raw)], strict=True)
-            )
-
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > self.most_words:
-            self.older, self.known = known, {}
-            known = self.known
-        new = set(parts).difference(known)
-        for part in new.intersection(self.older):
-            known[part] = self.older[part]
-        new = [part for part in new if part not in known]
-        # Letters and the marks after them are always separate tokens.
-        marked = [(part, stem) for part in new if (stem := part.rstrip(punctuation)) != part and stem[-1:].isalpha()]
-        apart = {stem for _, stem in marked}
-        apart.update(part[len(stem) :] for part, stem in marked)
-        apart.update(set(new).difference(part for part, _ in marked))
-        self._learn(list(apart.difference(known)))
-        for part, stem in marked:
-            known[part] = known[stem] + known[part[len(stem) :]]
-        return list(map(known.__getitem__, parts))
+        order = np.lexsort((self.counts, -self.used))
+        order = np.sort(order[np.cumsum(sizes[order]) <= self.most_bytes // 2])
+        self.ids = gather(self.ids, self.starts[order], self.counts[order])
+        self.words, self.counts, self.used = self.words.take(pa.array(order)), self.counts[order], self.used[order] // 2
+        self.starts = np.cumsum(self.counts) - self.counts
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) one text after another, and the number of each text."""
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         texts = pc.fill_null(texts, "")
         if self.same_case:
             texts = pc.ascii_lower(texts)
         wide = pc.match_substring_regex(texts, _WIDE_SPACE)
-        whole = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
         lists = pc.split_pattern(pc.if_else(wide, "", texts), " ")
-        ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        firsts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
         words = lists.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
-        firsts = ends[:-1]
-        later = words.dictionary.to_pylist()
-        opening = [later[code] for code in codes[firsts]]
-        for row in whole:
-            opening[row] = texts[int(row)].as_py()
-        codes[firsts] = len(later) + np.arange(len(firsts))
-        encoded = self._encode([f" {word}" for word in later] + opening)
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        starts = np.cumsum(counts) - counts
-        lengths = counts[codes]
-        totals = np.add.reduceat(lengths, firsts) if len(firsts) else np.zeros(0, np.int64)
-        return gather(ids, starts[codes], lengths), totals
+        opening = pc.if_else(wide, texts, words.dictionary.take(pa.array(codes[firsts])))
+        codes[firsts] = len(words.dictionary) + np.arange(len(firsts))
+
+        keys = pa.concat_arrays([pc.binary_join_element_wise(" ", words.dictionary, ""), opening])
+        places = self._find(keys)
+        new = places < 0
+        if new.any():
+            unknown = keys.filter(pa.array(new)).dictionary_encode()
+            places[new] = self._learn(unknown.dictionary)[unknown.indices.to_numpy()]
+        self.used[places] += 2
+        places = places[codes]
+        lengths = self.counts[places]
+        ids = gather(self.ids, self.starts[places], lengths)
+        self._forget()
+        return ids, np.add.reduceat(lengths, firsts)
 
 
 @lru_cache(maxsize=2)

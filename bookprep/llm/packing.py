@@ -126,7 +126,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for first, texts in slices(batch["text"], 4 << 20):
+            for first, texts in slices(batch["text"], 12 << 20):
                 ids, counts = encoder(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 counts = counts + 1

@@ -50,7 +50,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         dtype = np.dtype("<u2" if encoder.whole.get_vocab_size() <= 2**16 else "<u4")
         payload, keys, lengths = io.BytesIO(), [], []
         for batch in batches:
-            for first, texts in slices(batch["text"], 8 << 20):
+            for first, texts in slices(batch["text"], 12 << 20):
                 ids, counts = encoder(texts)
                 payload.write(np.insert(ids, np.cumsum(counts), end_id).astype(dtype).tobytes())
                 keys.append(batch["doc_id"].slice(first, len(texts)).to_numpy())
