@@ -152,11 +152,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) ->
 def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, which have a ``length`` from 1 to ``size``.
 
-    ``pieces`` is read twice and should be a stored table. The driver sees only the number of
-    pieces per length, and plans from that. Every row gets a place, repeated rows too.
+    ``pieces`` is read more than once and must be a stored table. A piece of ``size`` ids is a
+    sequence of its own, with a negative number, and stays where it is read. For the others the
+    driver sees only the number of pieces per length, and plans from that. Every row gets a
+    place, repeated rows too.
     """
     spark = pieces.sparkSession
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)).cast("int"))
+    full = pieces.where(F.col("length") == size).select(
+        "*", (F.lit(-1) - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(GROUPS)).cast("int")
+    grouped = pieces.where(F.col("length") < size).withColumn("group", group)
     counts = grouped.groupBy("length", "group").count().orderBy("length", "group").collect()
     histogram, before = np.zeros(size + 1, np.int64), []
     for length, group, many in counts:
@@ -167,7 +173,7 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
         plan_sequences(histogram), "length long, first long, end long, sequence long, offset long"
     )
     order = Window.partitionBy("length", "group").orderBy("doc_id", "piece")
-    return (
+    shared = (
         grouped.withColumn("nth", F.row_number().over(order) - F.lit(1))
         .join(F.broadcast(numbers), ["length", "group"])
         .withColumn("nth", F.col("nth") + F.col("before"))
@@ -175,6 +181,7 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
         .where((F.col("nth") >= F.col("first")) & (F.col("nth") < F.col("end")))
         .select(*pieces.columns, (F.col("sequence") + F.col("nth") - F.col("first")).alias("sequence_id"), "offset")
     )
+    return full.unionByName(shared)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int = 2048) -> DataFrame:
