@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from bookprep.llm.encoding import slices, word_encoder
 from bookprep.llm.tables import read_documents, tokenizer_file
-from bookprep.llm.token_store import ids_crc32
 from bookprep.session import new_run_dir
 
 #: Pieces of one length are numbered in so many groups side by side.
@@ -126,7 +125,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for first, texts in slices(batch["text"], 12 << 20):
+            for first, texts in slices(batch["text"], 10 << 20):
                 ids, counts = encoder(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
                 counts = counts + 1
@@ -199,6 +198,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int =
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 ids of the word-level BPE tokenizer."""
     packed = pack_documents(read_documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
-    return packed.withColumn("ids_crc32", ids_crc32("ids")).select(
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bookprep.llm.encoding import slices, word_encoder
 from bookprep.llm.files import file_exists, open_file, write_file
@@ -177,14 +176,6 @@ def read_tokens(keys: DataFrame, folder: str) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.LongType())
-def ids_crc32(ids):
-    """The unsigned CRC-32 of each binary value."""
-    from zlib import crc32
-
-    return ids.map(crc32)
-
-
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's byte-level BPE ids to a new token store and read all back by key.
 
@@ -194,5 +185,5 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     store = new_run_dir(spark, "token-store")
     write_token_store(docs, store, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return read_tokens(docs, store).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
