@@ -165,7 +165,8 @@ def near_words(words: DataFrame) -> DataFrame:
                     continue
                 kept = own.lengths // 2
                 heads = [word[:n] for word, n in zip(own.words, kept.tolist(), strict=True)]
-                near = (pc.field("word") >= min(heads)) & (pc.field("word") <= max(heads) + _LAST)
+                # The words of a head such as "os" go on beyond those of "osa".
+                near = (pc.field("word") >= min(heads)) & (pc.field("word") <= max(head + _LAST for head in heads))
                 for others in read_batches(path, ["word", "n"], near, 1 << 16):
                     if not len(others):
                         continue

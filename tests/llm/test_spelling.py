@@ -44,6 +44,13 @@ def test_variants_equal_those_found_by_trying_every_edit(spark):
     assert any(form and root != form for _, form, root, *_ in rows)
 
 
+def test_no_near_word_is_lost_behind_the_last_longer_word(spark):
+    counts = {"osado": 9, "osido": 4, "osaras": 3}
+    assert set(variants(spark, list(counts.items()))) == {
+        ("osado", None, "osado", 9, 1, None), ("osido", "osado", "osado", 4, 1, 9), ("osaras", None, "osaras", 3, 0, None)
+    }
+
+
 def test_one_letter_words_very_long_words_and_repeated_rows(spark):
     long = "ab" * 3000
     counts = {"a": 9, "b": 1, "ab": 2, long: 8, long + "a": 3, "x" + long[1:]: 1}
