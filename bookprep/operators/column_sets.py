@@ -23,6 +23,10 @@ from bookprep.session import new_run_dir
 EXAMPLES = 64
 #: The search begins with so many rows, which rule out most sets cheaply.
 TRIED_ROWS = 100_000
+#: Columns serve to deal out rows if no values of theirs hold a larger share, among so many rows.
+MOST_ALIKE, SPREAD_ROWS = 0.002, 20_000
+#: Keys that a task compares, about.
+TASK_KEYS = 1_000_000
 
 
 def meet_all(sets: Iterable[frozenset], differences: Iterable[frozenset]) -> set[frozenset]:
@@ -60,14 +64,44 @@ def keys_of(rows: np.ndarray, sets: set[frozenset]) -> set[frozenset]:
     return sets
 
 
-def _agreeing_rows(rows: DataFrame, sets: list[frozenset]) -> pa.Table:
-    """Examples of rows that agree in all columns of one of ``sets``."""
+def _spread(rows: np.ndarray, columns: frozenset) -> bool:
+    """Whether no values of the columns hold many of the rows."""
+    if not columns:
+        return False
+    counts = np.unique(rows[:, sorted(columns)], axis=0, return_counts=True)[1]
+    return counts.max() <= max(1, len(rows) * MOST_ALIKE)
+
+
+def sets_with_shared_columns(sets: Iterable[frozenset], some: np.ndarray) -> list[tuple[frozenset, list[frozenset]]]:
+    """Groups of sets, each with columns that all its sets hold and that spread the rows well, going
+    by some rows. A set that shares no such columns stands alone."""
+    groups: list[tuple[frozenset, list[frozenset]]] = []
+    some = some[:SPREAD_ROWS]
+    for one in sets:
+        for n, (shared, members) in enumerate(groups):
+            if shared <= one or _spread(some, shared & one):
+                groups[n] = (shared & one, [*members, one])
+                break
+        else:
+            groups.append((one, [one]))
+    return groups
+
+
+def _agreeing_rows(rows: DataFrame, shared: frozenset, sets: list[frozenset], count: int) -> pa.Table:
+    """Examples of rows that agree in all columns of one of ``sets``, which all hold the ``shared``
+    columns. Rows that agree in a set agree in these, so dealing the rows out by them once serves
+    all the sets, and the keys of each set stay within a task."""
     keys = [F.struct(F.lit(n).alias("n"), F.xxhash64(F.lit(n), *(f"c{c}" for c in sorted(one))).alias("key"),
                      F.hash(F.lit(n), *(f"c{c}" for c in sorted(one))).alias("more")) for n, one in enumerate(sets)]
-    groups = rows.select(F.inline(F.array(*keys))).groupBy("n", "key", "more").count().where("count > 1")
-    found = groups.groupBy("n", F.pmod("more", F.lit(EXAMPLES)).alias("part")).agg(F.min(F.struct("key", "more")).alias("of")).select("n", "of.*")
+    needed = [f"c{c}" for c in sorted(frozenset().union(*sets))]
+    dealt = rows.select(*needed, F.xxhash64(F.lit(0), *(f"c{c}" for c in sorted(shared))).alias("deal"))
+    dealt = dealt.repartition(1 + count * len(sets) // TASK_KEYS, "deal")
+    groups = dealt.select("deal", F.inline(F.array(*keys))).groupBy("deal", "n", "key", "more").count().where("count > 1")
+    found = groups.groupBy("n", F.pmod("more", F.lit(EXAMPLES)).alias("part")).agg(F.min(F.struct("key", "more")).alias("of")).select("n", "of.*").collect()
+    if not found:
+        return rows.limit(0).toArrow()
     # At most EXAMPLES groups for each set, and two rows of each.
-    examples = rows.sparkSession.createDataFrame(found.collect(), "n int, key long, more int")
+    examples = rows.sparkSession.createDataFrame(found, "n int, key long, more int")
     members = rows.select(F.inline(F.array(*keys)), F.struct(*rows.columns).alias("row")).join(F.broadcast(examples), ["n", "key", "more"])
     ends = members.groupBy("n", "key", "more").agg(F.min("row").alias("a"), F.max("row").alias("b"))
     return ends.select(F.explode(F.array("a", "b")).alias("row")).select("row.*").toArrow()
@@ -86,9 +120,11 @@ def smallest_keys(df: DataFrame, table_name: str) -> DataFrame:
     df.select(*codes).distinct().write.parquet(path)
     rows = df.sparkSession.read.parquet(path)
     some, sets = _matrix(rows.limit(TRIED_ROWS).toArrow()), {frozenset()}
+    count = rows.count()
     while True:
         sets = keys_of(some, sets)
-        agreeing = _matrix(_agreeing_rows(rows, sorted(sets, key=sorted)))
+        groups = sets_with_shared_columns(sorted(sets, key=sorted), some)
+        agreeing = np.vstack([_matrix(_agreeing_rows(rows, shared, members, count)) for shared, members in groups])
         if not len(agreeing):
             break
         some = np.vstack([some, agreeing])

@@ -1,9 +1,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from bookprep.operators.column_sets import smallest_keys
+from bookprep.operators.column_sets import sets_with_shared_columns, smallest_keys
 
 
 def expected(rows, names):
@@ -34,3 +35,12 @@ def test_tables_with_few_rows(spark):
     df = spark.createDataFrame([(1, None), (1, None)], "a int, b string")
     assert found(df) == [([], 0, False)] == found(df.limit(0))
     assert found(spark.createDataFrame([(1, None), (1, "")], "a int, b string")) == [(["b"], 1, True)]
+
+
+def test_sets_are_compared_together_where_shared_columns_spread_the_rows():
+    n = np.arange(6000)
+    rows = np.column_stack([n, n % 2, n % 3, np.where(n < 3000, 0, n), n[::-1]])
+    sets = [frozenset(one) for one in ([0, 1], [0, 2], [1, 3], [2, 3], [0, 3], [4])]
+    assert sets_with_shared_columns(sets, rows) == [
+        ({0}, [{0, 1}, {0, 2}, {0, 3}]), ({1, 3}, [{1, 3}]), ({2, 3}, [{2, 3}]), ({4}, [{4}])
+    ]
