@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookprep.functions.dates import date_from_parts
@@ -82,18 +82,20 @@ def guest_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Guests with several rooms for one night: how many of their bookings overlap another, how
     many of those were cancelled, and the earliest night with the most rooms.
 
-    Equal stays of a guest are added up first, and nights are counted per guest and night, so
-    an address shared by very many bookings is spread over the calendar."""
+    Equal stays of a guest are added up first, so that an address shared by very many bookings has no
+    more rows than the calendar allows. Each guest's stays are then dealt out once, and guests with a
+    single booking are left out before stays are spread over their nights."""
     hotel = recipe.dedup_hotel_bookings(tables.hotel_bookings(spark, folder))
     stays = (
         with_stay(hotel.withColumn("email_normalized", normalise_email(F.col("email"))).where("email_normalized IS NOT NULL"))
         .groupBy("email_normalized", "arrival", "nights")
         .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("booking_status") == "Canceled").alias("cancelled"))
     )
-    nights = stays.select("*", _each_night())
-    shared = nights.groupBy("email_normalized", "night").agg(F.sum("bookings").alias("rooms")).where("rooms > 1")
+    of_guest = F.sum("bookings").over(Window.partitionBy("email_normalized"))
+    nights = stays.withColumn("of_guest", of_guest).where("of_guest > 1").select("*", _each_night())
     # A stay overlaps another one if any of its nights is shared.
-    overlapping = nights.join(shared, ["email_normalized", "night"]).groupBy("email_normalized", "arrival", "nights").agg(
+    shared = nights.withColumn("rooms", F.sum("bookings").over(Window.partitionBy("email_normalized", "night"))).where("rooms > 1")
+    overlapping = shared.groupBy("email_normalized", "arrival", "nights").agg(
         F.first("bookings").alias("bookings"), F.first("cancelled").alias("cancelled"),
         F.max(F.struct("rooms", (-F.unix_date("night")).alias("before"))).alias("peak"),
     )

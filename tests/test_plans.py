@@ -2,7 +2,7 @@
 
 import pytest
 
-from bookprep.plans import feed, guests, merge, profiling, quality, reports
+from bookprep.plans import feed, guests, merge, profiling, quality, reports, stays
 
 JOBS = [
     merge.merge_bookings, merge.clean_hotel_bookings, merge.cancellation_distribution, merge.id_lineage,
@@ -32,3 +32,9 @@ def test_numeric_projection_prunes_columns(spark, sf0001):
 def test_feed_scan_reads_two_columns(spark, sf0001):
     plan = _plan(feed.late_deliveries(spark, sf0001))
     assert "ReadSchema: struct<file_name:string,received_at:timestamp>" in plan
+
+
+def test_nights_of_guests_are_not_shuffled(spark, sf0001):
+    plan = _plan(stays.guest_double_bookings(spark, sf0001))
+    after_spreading, found, _ = plan.partition("Generate explode")
+    assert found and "Exchange" not in after_spreading
