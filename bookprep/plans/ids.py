@@ -16,27 +16,28 @@ from bookprep.sources import tables
 from bookprep.sources.versions import VersionedTables
 
 #: The load that first brought a booking; both are NULL for the hotel extract.
-FIRST_LOAD = ["first_received_at", "first_file_name"]
+FIRST_LOAD = {"first_received_at": "timestamp", "first_file_name": "string"}
 BOOKINGS = "hotel_booking_ids"
 
 
 def add_hotel_bookings(registry: VersionedTables, hotel: DataFrame) -> None:
     """Give ids to the hotel bookings that the registry lacks. ``hotel`` has the 13 columns of the
-    hotel extract and the load that brought each row. Bookings are the same if they agree in all
-    columns after recoding. All new ids become visible at once; after a stop, run it again."""
-    rows = recipe.recode_hotel_bookings(hotel).select(*recipe.HOTEL_SCHEMA.fieldNames(), *FIRST_LOAD)
+    hotel extract and, unless it is the extract, the load that brought each row. Bookings are the
+    same if they agree in all columns after recoding. All new ids become visible at once; after a
+    stop, run it again."""
+    first = {name: kind for name, kind in FIRST_LOAD.items() if name in hotel.columns}
+    rows = recipe.recode_hotel_bookings(hotel).select(*recipe.HOTEL_SCHEMA.fieldNames(), *first)
     draft = registry.draft()
     path = f"{new_run_dir(registry.spark, 'new_ids')}/rows"
-    draft.write(BOOKINGS, keys.add_lasting_keys(registry.read(BOOKINGS), rows, FIRST_LOAD, path), add=True)
+    numbered = keys.add_lasting_keys(registry.read(BOOKINGS), rows, list(first), path)
+    none = {name: F.lit(None).cast(kind) for name, kind in FIRST_LOAD.items() if name not in first}
+    draft.write(BOOKINGS, numbered.withColumns(none) if none else numbered, add=True)
     draft.publish()
 
 
 def extract_load(spark: SparkSession, folder: str) -> DataFrame:
     """The hotel extract as the load before all deliveries."""
-    return tables.hotel_bookings(spark, folder).select(
-        *recipe.HOTEL_SCHEMA.fieldNames(),
-        F.lit(None).cast("timestamp").alias("first_received_at"), F.lit(None).cast("string").alias("first_file_name"),
-    )
+    return tables.hotel_bookings(spark, folder).select(*recipe.HOTEL_SCHEMA.fieldNames())
 
 
 def registered_bookings(registry: VersionedTables) -> DataFrame:

@@ -39,6 +39,18 @@ def test_loads_at_once_or_one_by_one_give_the_same_keys(spark, tmp_path):
     assert sorted((row.number, row.load) for row in at_once.collect()) == [(0, 0), (1, 0), (2, 0), (3, 1), (4, 1), (5, 3), (6, 3)]
 
 
+def test_rows_with_the_same_values_in_other_columns_are_new(spark, tmp_path):
+    # Made up for the test: a value stands in one column or the other, with NULL beside it.
+    schema = "week int, day int, name string"
+    first = spark.createDataFrame([(5, None, "a"), (None, None, "a"), (5, 5, None), (5, None, "a")], schema)
+    known = add_lasting_keys(None, first, [], str(tmp_path / "first"))
+    assert sorted(row.number for row in known.collect()) == [0, 1, 2]
+    later = spark.createDataFrame([(None, 5, "a"), (5, None, "a"), (5, 5, None), (None, None, None), (5, 5, "")], schema)
+    new = add_lasting_keys(known, later, [], str(tmp_path / "later")).collect()
+    assert {tuple(row)[:3] for row in new} == {(None, 5, "a"), (None, None, None), (5, 5, "")}
+    assert sorted(row.number for row in new) == [3, 4, 5]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_hotel_bookings_and_the_loads_that_brought_them(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
