@@ -20,48 +20,53 @@ OUTPUTS = ("reservations_cleaned", "hotel_cleaned", "merged")
 REQUIRED = [c for c in REQUIRED_MERGED_COLUMNS if c != "is_canceled"]
 
 
-def release_bookings(releases: VersionedTables, registry: VersionedTables, reservations: DataFrame, hotel: DataFrame) -> int:
+def release_bookings(releases: VersionedTables, registry: VersionedTables, reservations: DataFrame, hotel: DataFrame | None = None) -> int:
     """Clean and merge both sources and write them as the next version; returns its number.
 
     ``hotel`` has the 13 columns of the hotel extract, of bookings that the registry holds: their
-    ids are those of every other version. The version becomes current when all three tables are
-    complete, with the number of NULLs in each required column noted beside it."""
+    ids are those of every other version. Without it, all bookings of the registry are released,
+    which needs no search. The version becomes current when all three tables are complete, with the
+    number of NULLs in each required column noted beside it."""
     columns = recipe.HOTEL_SCHEMA.fieldNames()
     draft = releases.draft()
     draft.write(OUTPUTS[0], recipe.clean_reservations(reservations), REQUIRED)
-    # The registry holds each booking once; a hash finds it, and all columns decide.
-    row, key = F.struct(*columns), F.xxhash64(*columns)
-    wanted = recipe.dedup_hotel_bookings(hotel).select(key.alias("wanted"), row.alias("row"))
-    known = ids.registered_bookings(registry).select("booking_id", *columns, key.alias("key"), row.alias("held"))
-    numbered = known.join(wanted, (F.col("key") == F.col("wanted")) & F.col("held").eqNullSafe(F.col("row")), "left_semi")
+    numbered = ids.registered_bookings(registry).select("booking_id", *columns)
+    if hotel is not None:
+        # The registry holds each booking once; a hash finds it, and all columns decide.
+        row, key = F.struct(*columns), F.xxhash64(*columns)
+        wanted = recipe.dedup_hotel_bookings(hotel).select(key.alias("wanted"), row.alias("row"))
+        known = numbered.select("*", key.alias("key"), row.alias("held"))
+        numbered = known.join(wanted, (F.col("key") == F.col("wanted")) & F.col("held").eqNullSafe(F.col("row")), "left_semi")
     draft.write(OUTPUTS[1], numbered.select("booking_id", *columns), REQUIRED)
     draft.write(OUTPUTS[2], recipe.merge_cleaned(draft.read(OUTPUTS[0]), draft.read(OUTPUTS[1])), REQUIRED)
     return draft.publish()
 
 
-def count_changes(before: DataFrame | None, after: DataFrame) -> tuple[int, int]:
+def count_changes(before: DataFrame, after: DataFrame) -> tuple[int, int]:
     """How many of two tables' different rows only the later one has, and only the earlier one."""
     columns = after.columns
-    both = after.withColumn("later", F.lit(True))
-    if before is not None:
-        both = both.unionByName(before.select(*columns).withColumn("later", F.lit(False)))
+    both = after.withColumn("later", F.lit(True)).unionByName(before.select(*columns).withColumn("later", F.lit(False)))
     sides = both.groupBy(*columns).agg(F.bool_or("later").alias("after"), F.bool_or(~F.col("later")).alias("before"))
     return tuple(sides.agg(F.expr("count_if(after AND NOT before)"), F.expr("count_if(before AND NOT after)")).first())
 
 
 def describe_releases(releases: VersionedTables) -> DataFrame:
-    """A row per version and table: its rows, how many are new or gone since the version before
-    (generated ids aside), the NULLs in required columns, and whether it is current."""
+    """A row per version and table: its rows, how many are new or gone since the version before,
+    the NULLs in required columns, and whether it is current. A hotel booking has one id in all
+    versions and no other booking has it, so the ids alone tell which are new or gone."""
     rows, numbers = [], releases.numbers()
     for number in numbers:
-        changes = []
+        changes, about = [], releases.about(number)
         for name in OUTPUTS[:2]:
-            tables_then = [releases.read(name, n) if n in numbers else None for n in (number - 1, number)]
+            if number - 1 not in numbers:
+                # Cleaned tables hold each row once.
+                changes.append((about[name]["counts"][ROWS], 0))
+                continue
+            tables_then = [releases.read(name, n) for n in (number - 1, number)]
             if name == OUTPUTS[1]:
-                tables_then = [table and table.drop("booking_id") for table in tables_then]
+                tables_then = [table.select("booking_id") for table in tables_then]
             changes.append(count_changes(*tables_then))
         changes.append(tuple(map(sum, zip(*changes, strict=True))))
-        about = releases.about(number)
         for name, (added, removed) in zip(OUTPUTS, changes, strict=True):
             counts = about[name]["counts"]
             violations = sum(counts[column] for column in REQUIRED)
@@ -78,12 +83,14 @@ def release_booking_versions(spark: SparkSession, folder: str, out_dir: str | No
     releases, registry = VersionedTables(spark, f"{out}/releases"), VersionedTables(spark, f"{out}/ids")
     columns = recipe.HOTEL_SCHEMA.fieldNames()
     hotel = tables.hotel_bookings(spark, folder).select(*columns)
+    # A new registry holds the bookings of these two releases and no others.
+    others = bool(registry.numbers())
     ids.add_hotel_bookings(registry, ids.extract_load(spark, folder))
-    release_bookings(releases, registry, tables.reservations(spark, folder), hotel)
+    release_bookings(releases, registry, tables.reservations(spark, folder), hotel if others else None)
     delivered = feed.current_typed(spark, folder, fd.HOTEL_LAYOUT, lineage=True)
     ids.add_hotel_bookings(registry, delivered.withColumnsRenamed({"received_at": "first_received_at", "file_name": "first_file_name"}))
     updated = feed.upsert_reservation_feed(spark, folder, f"{out}/reservations")
-    release_bookings(releases, registry, updated, hotel.unionByName(delivered.select(*columns)))
+    release_bookings(releases, registry, updated, hotel.unionByName(delivered.select(*columns)) if others else None)
     return describe_releases(releases)
 
 

@@ -91,3 +91,18 @@ def test_hotel_bookings_keep_their_ids_in_later_releases(spark, sf0001, tmp_path
     assert first.exceptAll(second).isEmpty() and second.count() > first.count()
     assert second.select("booking_id").distinct().count() == second.count()
     assert kept.read("merged").count() == second.count() + kept.read("reservations_cleaned").count()
+
+
+def test_releases_into_a_new_and_a_used_folder_hold_the_same_bookings(spark, sf0001, tmp_path):
+    found = [sorted(map(tuple, releases.release_booking_versions(spark, sf0001, str(tmp_path)).collect())) for _ in range(2)]
+    kept = VersionedTables(spark, f"{tmp_path}/releases")
+    assert kept.numbers() == [1, 2, 3, 4]
+    for name in releases.OUTPUTS:
+        for number in (1, 2):
+            assert rows_of(kept.read(name, number)) == rows_of(kept.read(name, number + 2))
+    # What the second version added is gone in the third and back in the fourth.
+    counts = {(version, output): tuple(rest) for version, output, *rest in found[1]}
+    for name in releases.OUTPUTS:
+        rows, added, removed, violations, _ = counts[2, name]
+        assert counts[3, name][1:3] == (removed, added)
+        assert counts[4, name] == (rows, added, removed, violations, True)
