@@ -5,17 +5,16 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookprep.functions.codes import CANCELED
 from bookprep.functions.numbers import finite_or_null
 from bookprep.operators import bookings as recipe
+from bookprep.operators.boosting import BoostedTrees
 from bookprep.plans.feed import current_typed
 from bookprep.plans.merge import SOURCE, merged_with_source
 from bookprep.session import ensure_checkpoint_dir, job_dir
@@ -46,25 +45,15 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def cancellation_pipeline(seed: int = 7, max_iter: int = 40, max_depth: int = 5, subsampling: float = 0.6) -> Pipeline:
-    """Replace each category by its share of cancellations, assemble, and fit gradient boosted
-    trees. Any number of categories is one numeric column; values not seen in training get the
-    overall share. Each tree sees a random ``subsampling`` share of the training rows. Boosting
-    ends when rows marked ``validation`` no longer gain, after ``max_iter`` trees at most."""
-    indexed, encoded, numbers = ([f"{c}_{kind}" for c in CATEGORICAL_FEATURES] for kind in ("idx", "share", "number"))
-    # The sum drops the mark that the column came from categories, by which trees would split it.
-    plain = ", ".join(f"{share} + 0D AS {number}" for share, number in zip(encoded, numbers, strict=True))
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep"),
-            TargetEncoder(inputCols=indexed, outputCols=encoded, labelCol=LABEL, targetType="binary", handleInvalid="keep", smoothing=20.0),
-            SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
-            VectorAssembler(inputCols=[*NUMERIC_FEATURES, *numbers], outputCol="features"),
-            GBTClassifier(
-                labelCol=LABEL, featuresCol="features", maxIter=max_iter, maxDepth=max_depth, maxBins=64,
-                subsamplingRate=subsampling, validationIndicatorCol=VALIDATION, validationTol=0.001, seed=seed,
-            ),
-        ]
+    """Replace each category by its share of cancellations and fit gradient boosted trees. Any number
+    of categories is one numeric column; values not seen in training get the overall share. Each tree
+    sees a random ``subsampling`` share of the training rows. Boosting ends when rows marked
+    ``validation`` no longer gain, after ``max_iter`` trees at most."""
+    trees = BoostedTrees(
+        list(NUMERIC_FEATURES), list(CATEGORICAL_FEATURES), LABEL, VALIDATION, max_iter=max_iter, max_depth=max_depth,
+        max_bins=64, subsampling=subsampling, tolerance=0.001, smoothing=20.0, seed=seed,
     )
+    return Pipeline(stages=[trees])
 
 
 def feed_bookings(spark: SparkSession, folder: str, lineage: bool = False) -> DataFrame:
@@ -88,15 +77,15 @@ def area_under_roc(scored: DataFrame) -> float:
     """Exact area under the ROC curve of ``probability`` against ``label`` (no binning; tied
     scores share one threshold, which counts ties as one half)."""
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="score", labelCol=LABEL, metricName="areaUnderROC", numBins=0
+        rawPredictionCol="probability", labelCol=LABEL, metricName="areaUnderROC", numBins=0
     )
-    return evaluator.evaluate(scored.withColumn("score", vector_to_array("probability")[1]))
+    return evaluator.evaluate(scored)
 
 
 def train_cancellation_model(merged: DataFrame, model_path: str | None = None) -> PipelineModel:
     """Fit the cancellation pipeline on merged bookings and save it when ``model_path`` is given.
     The features are persisted (memory, spilling to disk) for the fit's several passes."""
-    features = _features(merged)
+    features = _features(merged).select(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, LABEL)
     in_validation = F.pmod(F.xxhash64(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES), F.lit(10)) == 0
     features = features.withColumn(VALIDATION, in_validation).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -131,7 +120,7 @@ def score_feed_bookings(spark: SparkSession, folder: str, model_dir: str | None
     bookings = feed_bookings(spark, folder, lineage=True)
     # The model fills missing values in, so the bookings' own columns go around it.
     scored = model.transform(_features(bookings.withColumn("booking", F.struct(*bookings.columns))))
-    return scored.select("booking.*", vector_to_array("probability")[1].alias("cancel_probability"))
+    return scored.select("booking.*", F.col("probability").alias("cancel_probability"))
 
 
 def cancellation_scores(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
