@@ -102,8 +102,9 @@ def cancellation_model_eval(spark: SparkSession, folder: str, model_dir: str | N
     training) and report train and test sizes and the test AUC. The model is saved in
     ``model_dir``, by default a folder that each run over the same tables replaces."""
     model_dir = model_dir or job_dir(spark, "cancellation_model", folder)
-    train = merged_with_source(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    test = _features(feed_bookings(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
+    train = merged_with_source(spark, folder).select(*columns, "is_canceled").persist(StorageLevel.MEMORY_AND_DISK)
+    test = _features(feed_bookings(spark, folder)).select(*columns, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = train_cancellation_model(train, model_dir)
         row = (train.count(), test.count(), float(area_under_roc(model.transform(test))))
