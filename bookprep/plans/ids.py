@@ -13,7 +13,7 @@ from bookprep.plans.sql_feed import FEED_CTE, typed_columns
 from bookprep.session import new_run_dir
 from bookprep.sources import feed as fd
 from bookprep.sources import tables
-from bookprep.sources.versions import VersionedTables
+from bookprep.sources.versions import ROWS, VersionedTables
 
 #: The load that first brought a booking; both are NULL for the hotel extract.
 FIRST_LOAD = {"first_received_at": "timestamp", "first_file_name": "string"}
@@ -29,7 +29,8 @@ def add_hotel_bookings(registry: VersionedTables, hotel: DataFrame) -> None:
     rows = recipe.recode_hotel_bookings(hotel).select(*recipe.HOTEL_SCHEMA.fieldNames(), *first)
     draft = registry.draft()
     path = f"{new_run_dir(registry.spark, 'new_ids')}/rows"
-    numbered = keys.add_lasting_keys(registry.read(BOOKINGS), rows, list(first), path)
+    held = registry.about().get(BOOKINGS, {"counts": {}})["counts"].get(ROWS)
+    numbered = keys.add_lasting_keys(registry.read(BOOKINGS), rows, list(first), path, count=held)
     none = {name: F.lit(None).cast(kind) for name, kind in FIRST_LOAD.items() if name not in first}
     draft.write(BOOKINGS, numbered.withColumns(none) if none else numbered, add=True)
     draft.publish()

@@ -64,6 +64,14 @@ def test_hotel_bookings_and_the_loads_that_brought_them(spark, data_dir, scale):
     assert order == sorted(order, key=str)
 
 
+def test_registered_bookings_are_not_counted_again(spark, sf0001, monkeypatch):
+    registry, counts, add = VersionedTables(spark, new_run_dir(spark, "registry")), [], ids.keys.add_lasting_keys
+    monkeypatch.setattr(ids.keys, "add_lasting_keys", lambda *args, count: counts.append(count) or add(*args, count=count))
+    for _ in range(2):
+        ids.add_hotel_bookings(registry, ids.extract_load(spark, sf0001))
+    assert counts == [None, registry.read(ids.BOOKINGS).count()]
+
+
 def test_another_run_adds_nothing(spark, sf0001):
     registry = new_run_dir(spark, "registry")
     first = sorted(map(str, ids.lasting_hotel_ids(spark, sf0001, registry).collect()))

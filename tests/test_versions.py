@@ -38,6 +38,34 @@ def test_a_draft_is_invisible_until_it_is_published(spark, tmp_path):
     assert kept.numbers() == [1, 2] and kept.read("a").count() == 6
 
 
+def test_what_a_version_holds_is_read_once(spark, tmp_path):
+    writer = VersionedTables(spark, str(tmp_path))
+    for n in (3, 5):
+        draft = writer.draft()
+        draft.write("a", spark.range(n), ["id"])
+        draft.publish()
+    reader, reads = VersionedTables(spark, str(tmp_path)), []
+
+    class Counting:
+        @property
+        def read(self):
+            reads.append(1)
+            return spark.read
+
+    for kept in (writer, reader):
+        kept.spark = Counting()
+    assert [writer.about(n)["a"]["counts"] for n in (1, 2)] == [{"rows": 3, "id": 0}, {"rows": 5, "id": 0}]
+    assert not reads
+    assert reader.about(1) == reader.about(1) == writer.about(1) and reader.about() == reader.about(2) == writer.about()
+    assert len(reads) == 2
+    # A version that another run adds is seen.
+    writer.spark = spark
+    draft = writer.draft()
+    draft.write("a", spark.range(7))
+    draft.publish()
+    assert reader.about()["a"]["counts"] == {"rows": 7}
+
+
 @pytest.mark.parametrize("rows", ["SELECT * FROM VALUES (1, 'x'), (NULL, 'y'), (NULL, NULL) t(n, `a b`)", "SELECT 1 AS n, 'x' AS `a b` WHERE false"])
 def test_counts_taken_while_writing(spark, tmp_path, rows):
     df = spark.sql(rows)
