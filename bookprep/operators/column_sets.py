@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from bookprep.operators.schema import quoted
@@ -90,19 +90,23 @@ def sets_with_shared_columns(sets: Iterable[frozenset], some: np.ndarray) -> lis
 def _agreeing_rows(rows: DataFrame, shared: frozenset, sets: list[frozenset], count: int) -> pa.Table:
     """Examples of rows that agree in all columns of one of ``sets``, which all hold the ``shared``
     columns. Rows that agree in a set agree in these, so dealing the rows out by them once serves
-    all the sets, and the keys of each set stay within a task."""
+    all the sets, and the keys of each set stay within a task. A row that no other one shares these
+    columns with agrees with none, and is left out before the sets are compared."""
     keys = [F.struct(F.lit(n).alias("n"), F.xxhash64(F.lit(n), *(f"c{c}" for c in sorted(one))).alias("key"),
                      F.hash(F.lit(n), *(f"c{c}" for c in sorted(one))).alias("more")) for n, one in enumerate(sets)]
     needed = [f"c{c}" for c in sorted(frozenset().union(*sets))]
-    dealt = rows.select(*needed, F.xxhash64(F.lit(0), *(f"c{c}" for c in sorted(shared))).alias("deal"))
-    dealt = dealt.repartition(1 + count * len(sets) // TASK_KEYS, "deal")
-    groups = dealt.select("deal", F.inline(F.array(*keys))).groupBy("deal", "n", "key", "more").count().where("count > 1")
-    found = groups.groupBy("n", F.pmod("more", F.lit(EXAMPLES)).alias("part")).agg(F.min(F.struct("key", "more")).alias("of")).select("n", "of.*").collect()
+    deal = F.xxhash64(F.lit(0), *(f"c{c}" for c in sorted(shared))).alias("deal")
+    dealt = rows.select(*needed, deal).repartition(1 + count * len(sets) // TASK_KEYS, "deal")
+    alike = dealt.withColumn("alike", F.count(F.lit(1)).over(Window.partitionBy("deal"))).where("alike > 1")
+    groups = alike.select("deal", F.inline(F.array(*keys))).groupBy("deal", "n", "key", "more").count().where("count > 1")
+    first = F.min(F.struct("key", "more", "deal")).alias("of")
+    found = groups.groupBy("n", F.pmod("more", F.lit(EXAMPLES)).alias("part")).agg(first).select("n", "of.*").collect()
     if not found:
         return rows.limit(0).toArrow()
-    # At most EXAMPLES groups for each set, and two rows of each.
-    examples = rows.sparkSession.createDataFrame(found, "n int, key long, more int")
-    members = rows.select(F.inline(F.array(*keys)), F.struct(*rows.columns).alias("row")).join(F.broadcast(examples), ["n", "key", "more"])
+    # At most EXAMPLES groups for each set, and two rows of each. Only rows dealt out with them can be theirs.
+    examples = rows.sparkSession.createDataFrame(found, "n int, key long, more int, deal long")
+    near = rows.select("*", deal).join(F.broadcast(examples.select("deal").distinct()), "deal", "left_semi")
+    members = near.select(F.inline(F.array(*keys)), F.struct(*rows.columns).alias("row")).join(F.broadcast(examples), ["n", "key", "more"])
     ends = members.groupBy("n", "key", "more").agg(F.min("row").alias("a"), F.max("row").alias("b"))
     return ends.select(F.explode(F.array("a", "b")).alias("row")).select("row.*").toArrow()
 
@@ -117,10 +121,13 @@ def smallest_keys(df: DataFrame, table_name: str) -> DataFrame:
     names = df.columns
     codes = [F.xxhash64(quoted(c).isNull(), quoted(c)).alias(f"c{i}") for i, c in enumerate(names)]
     path = f"{new_run_dir(df.sparkSession, 'column_sets')}/rows"
-    df.select(*codes).distinct().write.parquet(path)
+    # The rows and the columns with NULLs are counted in the pass that writes; a table without rows gives no counts.
+    nulls, different = Observation(), Observation()
+    observed = df.observe(nulls, *(F.bool_or(quoted(c).isNull()).alias(f"n{i}") for i, c in enumerate(names)))
+    observed.select(*codes).distinct().observe(different, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    has_null, count = [nulls.get.get(f"n{i}", False) for i in range(len(names))], different.get.get("n", 0)
     rows = df.sparkSession.read.parquet(path)
-    some, sets = _matrix(rows.limit(TRIED_ROWS).toArrow()), {frozenset()}
-    count = rows.count()
+    some, sets = np.array(rows.take(TRIED_ROWS), dtype=np.int64).reshape(-1, len(names)), {frozenset()}
     while True:
         sets = keys_of(some, sets)
         groups = sets_with_shared_columns(sorted(sets, key=sorted), some)
@@ -128,6 +135,5 @@ def smallest_keys(df: DataFrame, table_name: str) -> DataFrame:
         if not len(agreeing):
             break
         some = np.vstack([some, agreeing])
-    nulls = df.agg(*(F.coalesce(F.bool_or(quoted(c).isNull()), F.lit(False)).alias(f"n{i}") for i, c in enumerate(names))).first()
-    found = [(table_name, [names[c] for c in sorted(one)], len(one), any(nulls[c] for c in one)) for one in sets]
+    found = [(table_name, [names[c] for c in sorted(one)], len(one), any(has_null[c] for c in one)) for one in sets]
     return df.sparkSession.createDataFrame(found, "table_name string, key_columns array<string>, column_count int, has_null boolean")

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from bookprep.operators import column_sets
 from bookprep.operators.column_sets import sets_with_shared_columns, smallest_keys
 
 
@@ -31,6 +32,28 @@ def test_keys_equal_those_of_trying_every_set(spark, seed, size, values):
     assert found(df) == expected(rows, df.columns)
 
 
+def test_rows_outside_memory_rule_out_sets_too(spark, monkeypatch):
+    monkeypatch.setattr(column_sets, "TRIED_ROWS", 20)
+    # Made up for the test: most rows stand alone in ``a`` and ``b``; a few agree in these and more.
+    rows = [(n, n % 7, None if n % 5 else n, n % 3, "x") for n in range(400)]
+    rows += [(n, n % 7, None, n % 3 + 1, "y") for n in range(0, 400, 40)] + [(None, None, None, n % 4, "z") for n in range(9)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e string")
+    assert found(df) == expected(rows, df.columns)
+
+
+def test_the_table_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame([(n, n % 2, None) for n in range(300)], "a int, b int, c int")
+    assert found(df.mapInArrow(counted, df.schema)) == [(["a"], 1, False)]
+    assert read.value == 300
+
+
 def test_tables_with_few_rows(spark):
     df = spark.createDataFrame([(1, None), (1, None)], "a int, b string")
     assert found(df) == [([], 0, False)] == found(df.limit(0))
