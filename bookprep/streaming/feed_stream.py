Stream counts (feed_stream_cancellations): lines are parsed once and not read back

Symptom: each batch was parsed and shuffled a first time only to find its receipt dates, and its lines were then read back from many small files just after they were written.
Evidence: on the sf0.1 tables, Spark's event log gave 213,279 rows read for 69,205 feed rows, and 382 tasks, 172 of them to read the stored lines again.
Fix: the dates come from two columns of the raw rows, and the counts use the batch at hand. Only lines of other batches are looked up among those stored.
Effect: at 1 GB of input CPU 2098 -> 1822 s, shuffle 1.31 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 0.51 GB, longest task 55 -> 65 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 12388 -> 7974 s, shuffle 8.87 -> 7.78 GB, spill 5.57 -> 5.57 GB, read 23.27 -> 2.74 GB, longest task 163 -> 152 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2151 -> 1554 s, shuffle 1.31 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 0.51 GB, longest task 57 -> 52 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -77,11 +77,13 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, outputs=ALL_O
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     seen_path = f"{state_dir}/seen"
-    lines = fd.distinct_feed(batch).where(F.col("source").isNotNull())
-    lines = lines.withColumn("receipt_date", utc_date(F.col("received_at")))
-    dates = [r[0] for r in lines.select("receipt_date").distinct().collect()]
+    # The dates come from two columns of the raw rows, so that the lines are parsed only once.
+    known = batch.where(fd.source_of(F.col("file_name")).isNotNull())
+    dates = [r[0] for r in known.select(utc_date(F.col("received_at"))).distinct().collect()]
     if not dates:
         return
+    lines = fd.distinct_feed(batch).where(F.col("source").isNotNull())
+    lines = lines.withColumn("receipt_date", utc_date(F.col("received_at")))
     if path_exists(spark, seen_path):
         earlier = spark.read.parquet(seen_path).where(
             F.col("receipt_date").isin(dates) & (F.col("batch_id") < batch_id)
@@ -116,14 +118,18 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, outputs=ALL_O
 
 def _update_file_counts(spark: SparkSession, new: DataFrame, state_dir: str, seen_path: str, batch_id: int) -> None:
     """Recount bookings and cancellations of every file the batch touched, from that file's
-    newest delivery so far (whose lines may span several batches)."""
+    newest delivery so far (whose lines may span several batches). Only lines of other batches
+    are looked up among those seen; this batch's are at hand."""
     deliveries = new.select("file_name", "received_at", "receipt_date").distinct().withColumn("batch_id", F.lit(batch_id))
     write_partitions(deliveries, f"{state_dir}/deliveries", ["batch_id"])
-    touched = new.select("file_name").distinct()
-    all_deliveries = spark.read.parquet(f"{state_dir}/deliveries").join(touched, on="file_name", how="left_semi")
+    stored = spark.read.parquet(f"{state_dir}/deliveries")
+    touched = stored.where(F.col("batch_id") == batch_id).select("file_name").distinct()
+    all_deliveries = stored.join(touched, on="file_name", how="left_semi")
     newest = all_deliveries.groupBy("file_name").agg(F.max("received_at").alias("received_at")).checkpoint()
     newest_dates = [r[0] for r in newest.select(utc_date(F.col("received_at"))).distinct().collect()]
-    current = spark.read.parquet(seen_path).where(F.col("receipt_date").isin(newest_dates)).join(
+    needed = ["file_name", "received_at", "line_no", "source", "text", "fields", "reason"]
+    others = spark.read.parquet(seen_path).where(F.col("receipt_date").isin(newest_dates) & (F.col("batch_id") != batch_id))
+    current = new.select(*needed).unionByName(others.select(*needed)).join(
         newest, on=["file_name", "received_at"], how="left_semi"
     )
     counts = _file_counts(current)
